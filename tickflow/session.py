@@ -33,16 +33,17 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: state written elsewhere would not
-    survive the loss of the machine that wrote it.
+    When the setting is missing, a folder under the SQL warehouse location
+    (the cluster's shared table storage) is used and recorded as the
+    session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; stateful jobs need a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_tickflow_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
