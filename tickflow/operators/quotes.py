@@ -1,7 +1,7 @@
 """Validate and type raw quote lines.
 
 A quote line is ``yyyy-MM-ddT<time>,open,high,low,close,adj_close,volume,stock``.
-Lines are checked against :data:`QUOTE_LINE_PATTERN`, then read by position.
+Lines are checked against the feed's line pattern, then read by position.
 Rows that cannot be typed get a reject reason instead of failing the job.
 All of it is column expressions over the line, so it is a narrow, fully
 code-generated stage that scales with the number of input files.
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.expressions import (
     ORIGIN_DATE,
-    PLAIN_DECIMAL_PATTERN,
-    QUOTE_LINE_PATTERN,
+    PLAIN_MEASURES_PATTERN,
+    QUOTE_LINE_PATTERN_EVAL,
     event_day,
     trade_date,
 )
@@ -38,7 +38,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def matches_quote_pattern(line: Column) -> Column:
-    return line.rlike(QUOTE_LINE_PATTERN)
+    """Whether the line contains a match of the feed's line pattern."""
+    return line.rlike(QUOTE_LINE_PATTERN_EVAL)
 
 
 def valid_quote_lines(lines: DataFrame) -> DataFrame:
@@ -53,11 +54,7 @@ def _typed_fields(lines: DataFrame) -> DataFrame:
 
 def quote_reason(line: Column, fields: Column) -> Column:
     """The first reject reason that applies to a line, or null."""
-    numbers_ok = F.lit(True)
-    for i in range(1, 7):
-        numbers_ok = numbers_ok & F.coalesce(
-            F.get(fields, i).rlike(PLAIN_DECIMAL_PATTERN), F.lit(False)
-        )
+    numbers_ok = line.rlike(PLAIN_MEASURES_PATTERN)
     symbol = F.get(fields, 7)
     date = trade_date(line)
     return (
@@ -88,9 +85,41 @@ def parse_quotes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return staged.select("seq", *keep, *typed, "reason")
 
 
+def is_valid_quote(line: Column, fields: Column) -> Column:
+    """True exactly when :func:`quote_reason` is null, as one conjunction."""
+    date = trade_date(line)
+    symbol = F.get(fields, 7)
+    return (
+        matches_quote_pattern(line)
+        & line.rlike(PLAIN_MEASURES_PATTERN)
+        & date.isNotNull()
+        & symbol.isNotNull()
+        & (symbol != F.lit(""))
+        & (date >= F.lit(ORIGIN_DATE))
+    )
+
+
 def valid_quotes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed quotes with no reject reason (the reason column is dropped)."""
-    return parse_quotes(lines, keep).filter(F.col("reason").isNull()).drop("reason")
+    """Typed quotes of the lines with no reject reason.
+
+    The checks run once, as a filter ahead of the typing projection, so the
+    optimizer has no reason column to copy into both.
+    """
+    keep = keep or []
+    fields = F.split(F.col("line"), ",", -1)
+    passed = data_lines(lines).filter(is_valid_quote(F.col("line"), fields))
+    typed = passed.select(
+        "seq", *keep, F.col("line"), fields.alias("_fields")
+    )
+    measures = [
+        F.get(F.col("_fields"), i).try_cast("double").alias(n) for i, n in enumerate(MEASURES, 1)
+    ]
+    return typed.select(
+        "seq", *keep,
+        trade_date(F.col("line")).alias("date"),
+        *measures,
+        F.get(F.col("_fields"), 7).alias("stock"),
+    )
 
 
 def rejected_quotes(lines: DataFrame) -> DataFrame:

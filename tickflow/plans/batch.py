@@ -45,8 +45,8 @@ class Feeds:
 
     @cached_property
     def quotes(self) -> DataFrame:
-        """Typed quotes with no reject reason."""
-        return qu.valid_quotes(self.quote_lines)
+        """Typed quotes with no reject reason (spread over the cores if the scan is narrow)."""
+        return tables.spread_input(qu.valid_quotes(self.quote_lines))
 
     @cached_property
     def symbols(self) -> DataFrame:
@@ -81,7 +81,7 @@ class Feeds:
         return wi.on_time_anomalies(windows, days, percent)
 
     def anomaly_update_log(self, days: int = DAYS, percent: float = PERCENT) -> DataFrame:
-        quotes = qu.valid_quotes(self.quote_lines, keep=["arrived_at"])
+        quotes = tables.spread_input(qu.valid_quotes(self.quote_lines, keep=["arrived_at"]))
         enriched = en.enrich_as_of_arrival(quotes, self.symbols)
         windows = wi.on_time_windows(
             enriched, self.seq_width, days, keep=["low", "high", "arrived_at"]
