@@ -311,3 +311,40 @@ SELECT CAST(g.days AS INTEGER) AS days, CAST(p.percent AS INTEGER) AS percent,
     (SELECT count(DISTINCT stock) FROM all_windows w WHERE w.days = g.days AND w.high_low_diff > p.percent / 100.0) AS stocks
 FROM grid_days g, grid_percent p
 """
+
+INGEST_QUOTE_LINES_SQL = FEED_STEPS_SQL + """
+SELECT seq, src_file, line_no, date, open, high, low, close, adj_close, volume, stock FROM quotes
+"""
+
+FEED_FILE_ORDER_SQL = """
+SELECT src_file, feed, modified_at, path_rank, stream_rank, path_rank <> stream_rank AS out_of_order
+FROM (
+    SELECT src_file, feed, modified_at,
+        row_number() OVER (PARTITION BY feed ORDER BY src_file) AS path_rank,
+        row_number() OVER (PARTITION BY feed ORDER BY modified_at, src_file) AS stream_rank
+    FROM feed_files
+)
+"""
+
+PUBLISH_FEED_RECORDS_SQL = """
+SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY src_file, line_no) - 1 AS BIGINT) AS position,
+    line AS value
+FROM (
+    SELECT 'stocks-results' AS topic, src_file, line_no, line FROM quote_lines WHERE line_no > 1
+    UNION ALL
+    SELECT 'symbols' AS topic, src_file, line_no, line FROM symbol_lines WHERE line_no > 1
+)
+"""
+
+DECODE_MONTHLY_DOCUMENTS_SQL = FEED_STEPS_SQL + """
+SELECT year || '-' || month || ';' || stock || ';' || stock_name AS doc_key,
+    year, month, stock, stock_name, close_avg, low, high, volume_sum
+FROM (""" + _MONTHLY.format(source="enriched_as_of") + """)
+"""
+
+DECODE_ANOMALY_DOCUMENTS_SQL = FEED_STEPS_SQL + """
+SELECT stock || ';' || stock_name || ';' || CAST(start_date AS VARCHAR) || ';' || CAST(end_date AS VARCHAR) AS doc_key,
+    CAST(start_date AS VARCHAR) AS start_date, CAST(end_date AS VARCHAR) AS end_date, stock_name,
+    low, high, high_low_diff
+FROM on_time_anomalies
+"""
