@@ -90,6 +90,11 @@ def month_text(date: Column) -> Column:
     return F.lpad(F.month(date).cast("string"), 2, "0")
 
 
+def month_bucket(date: Column) -> Column:
+    """The month of a date as 'yyyy-MM' text."""
+    return F.concat(year_text(date), F.lit("-"), month_text(date))
+
+
 def document_key(*parts: Column) -> Column:
     """Document key: the parts joined with ';' (never split again)."""
     return F.concat_ws(";", *parts)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.expressions import name_or_default
+from tickflow.operators.latest import latest_by_key
 from tickflow.operators.quotes import data_lines
 
 # One CSV field: a quoted field (commas allowed, "" for a quote) or a run of
@@ -94,13 +95,11 @@ def latest_names(parsed: DataFrame) -> DataFrame:
     symbols never gather in one task. The fallback name applies to the
     winning row only.
     """
-    latest = parsed.groupBy("stock").agg(
-        F.max(F.struct("seq", "stock_name")).alias("_last")
-    )
+    latest = latest_by_key(parsed.select("stock", "seq", "stock_name"), ["stock"], "seq")
     return latest.select(
         "stock",
-        name_or_default(F.col("_last.stock_name")).alias("stock_name"),
-        F.col("_last.seq").alias("last_seq"),
+        name_or_default(F.col("stock_name")).alias("stock_name"),
+        F.col("seq").alias("last_seq"),
     )
 
 

@@ -21,6 +21,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators.latest import latest_by_key
+
 SUCCESS = "_SUCCESS"
 
 
@@ -144,30 +146,49 @@ class KeyedIndex:
 
     def upsert(self, versions: DataFrame, batch_id: int, order: str | None = None) -> None:
         """Write a batch's versions once; with ``order``, keep the newest per key."""
-        rows = versions
-        if order is not None:
-            value_cols = [c for c in versions.columns if c not in self.key]
-            newest = versions.groupBy(*self.key).agg(
-                F.max_by(F.struct(*value_cols), F.col(order)).alias("_v")
-            )
-            rows = newest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+        rows = versions if order is None else latest_by_key(versions, self.key, order)
         write_once(rows, self.batch_folder(batch_id))
 
+    def snapshot_folder(self, batch_id: int) -> str:
+        return f"{self.root}/snapshot_id={batch_id:012d}"
+
+    def snapshot_ids(self) -> list[int]:
+        out = []
+        for name in list_dirs(self.spark, self.root):
+            m = re.fullmatch(r"snapshot_id=(\d+)", name)
+            if m and complete_attempts(self.spark, f"{self.root}/{name}"):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def compact(self, upto: int) -> None:
+        """Write the current view over batches <= ``upto`` as one snapshot.
+
+        Later reads start from the newest snapshot instead of scanning every
+        batch folder; batch folders stay in place.
+        """
+        write_once(self.current(before=upto + 1), self.snapshot_folder(upto))
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows one batch wrote."""
         path = complete_attempts(self.spark, self.batch_folder(batch_id))[0]
         return self.spark.read.schema(self.schema).parquet(path)
 
     def _batches(self, before: int | None) -> DataFrame | None:
+        snapshots = [s for s in self.snapshot_ids() if before is None or s < before]
+        base = snapshots[-1] if snapshots else None
         paths = [
             complete_attempts(self.spark, self.batch_folder(b))[0]
             for b in self.batch_ids()
-            if before is None or b < before
+            if (before is None or b < before) and (base is None or b > base)
         ]
+        if base is not None:
+            paths.insert(0, complete_attempts(self.spark, self.snapshot_folder(base))[0])
         if not paths:
             return None
-        # One scan over all batch folders; the batch id comes from each file's path.
-        batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("bigint")
+        # One scan over the folders; the batch (or snapshot) id comes from each file's path.
+        batch = F.regexp_extract(
+            F.col("_metadata.file_path"), r"(?:batch_id|snapshot_id)=(\d+)", 1
+        ).cast("bigint")
         return self.spark.read.schema(self.schema).parquet(*paths).withColumn("_batch", batch)
 
     def current(self, before: int | None = None) -> DataFrame:
