@@ -116,10 +116,21 @@ def running_aggregates(
         *group, *bucket_names,
         *[_COMBINE_TOTALS[m.kind](f"_t_{m.name}").over(earlier).alias(f"_p_{m.name}") for m in measures],
     )
+    keys = [*group, *bucket_names]
+    prior = prior.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        *[f"_p_{m.name}" for m in measures],
+    )
     if not group:
         # One row per block: bounded by rows / block size.
         prior = F.broadcast(prior)
-    joined = local.join(prior, [*group, *bucket_names], "left")
+    # Null-safe keys keep the optimizer from adding not-null filters to one
+    # side only, so both uses of ``local`` stay identical and share one
+    # exchange instead of computing the input twice.
+    on = F.lit(True)
+    for i, k in enumerate(keys):
+        on = on & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    joined = local.join(prior, on, "left")
     result = joined.select(
         *df.columns,
         *[_combine(m.kind, F.col(f"_l_{m.name}"), F.col(f"_p_{m.name}")).alias(m.name) for m in measures],
