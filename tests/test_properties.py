@@ -64,3 +64,17 @@ def test_sweep_counts_never_grow_with_threshold(spark, sf001):
         counts = [a for _, a, _ in vals]
         assert counts == sorted(counts, reverse=True), days
         assert len({w for _, _, w in vals}) == 1
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(tuple(r) for r in batch.on_time_anomalies(spark, sf001).collect()))
+            results.append(sorted(tuple(r) for r in batch.quote_event_time(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[2] == results[4]
+    assert results[1] == results[3] == results[5]
