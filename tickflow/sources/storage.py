@@ -160,13 +160,17 @@ class KeyedIndex:
                 out.append(int(m.group(1)))
         return sorted(out)
 
-    def compact(self, upto: int) -> None:
+    def compact(self, upto: int, keep=None) -> None:
         """Write the current view over batches <= ``upto`` as one snapshot.
 
         Later reads start from the newest snapshot instead of scanning every
-        batch folder; batch folders stay in place.
+        batch folder; batch folders stay in place. ``keep`` (a boolean
+        column) leaves out rows that can no longer change or be read.
         """
-        write_once(self.current(before=upto + 1), self.snapshot_folder(upto))
+        view = self.current(before=upto + 1)
+        if keep is not None:
+            view = view.filter(keep)
+        write_once(view, self.snapshot_folder(upto))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows one batch wrote."""
