@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.expressions import name_or_default
 from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, lookup_join
-from tickflow.operators.symbols import latest_names
 
 ENRICHED_COLUMNS = [
     "seq", "date", "open", "high", "low", "close", "adj_close", "volume", "stock", "stock_name",
@@ -96,7 +95,6 @@ __all__ = [
     "ENRICHED_COLUMNS",
     "enrich_as_of_arrival",
     "enrich_quotes",
-    "latest_names",
     "name_intervals",
     "quotes_before_symbol",
     "unknown_symbol_quotes",
