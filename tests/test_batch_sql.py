@@ -28,6 +28,7 @@ CASES = [
      ["year", "month", "stock", "stock_name"]),
     ("monthly_update_log", batch_sql.MONTHLY_UPDATE_LOG_SQL, ["seq"]),
     ("latest_months", batch_sql.LATEST_MONTHS_SQL, ["year", "month", "stock", "stock_name"]),
+    ("monthly_close_change", batch_sql.MONTHLY_CLOSE_CHANGE_SQL, ["year", "month", "stock", "stock_name"]),
     ("hopping_range", batch_sql.HOPPING_RANGE_SQL, ["stock", "stock_name", "start_date"]),
     ("daily_range", batch_sql.DAILY_RANGE_SQL, ["stock", "stock_name", "date"]),
     ("price_swing_anomalies", batch_sql.PRICE_SWING_ANOMALIES_SQL, ["stock", "stock_name", "start_date"]),

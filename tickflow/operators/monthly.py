@@ -8,7 +8,7 @@ repeated lines and intraday snapshots all add to the month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.expressions import EXACT_SUM_TYPE, month_text, year_text
@@ -109,3 +109,24 @@ def latest_months(view: DataFrame, n: int = 5) -> DataFrame:
     return view.orderBy(
         F.col("year").desc(), F.col("month").desc(), F.col("stock").asc(), F.col("stock_name").asc()
     ).limit(n)
+
+
+def monthly_close_change(monthly: DataFrame) -> DataFrame:
+    """Month-over-month change of each company's average close.
+
+    Per (stock, stock_name), each month is compared with the previous month
+    that has quotes: prev_close_avg and change = close_avg / prev - 1 (null
+    for the first month, or when the previous average is 0). The window runs
+    over monthly rows, one per month a company traded, so its size is
+    bounded by the calendar, not by trading volume.
+    """
+    by_company = Window.partitionBy("stock", "stock_name").orderBy("year", "month")
+    prev = F.lag("close_avg").over(by_company)
+    staged = monthly.select(
+        "year", "month", "stock", "stock_name", "close_avg", prev.alias("prev_close_avg"),
+        F.lag(F.concat("year", F.lit("-"), "month")).over(by_company).alias("prev_month"),
+    )
+    return staged.select(
+        *MONTH_KEY, "close_avg", "prev_month", "prev_close_avg",
+        (F.try_divide(F.col("close_avg"), F.col("prev_close_avg")) - F.lit(1.0)).alias("change"),
+    )

@@ -192,6 +192,11 @@ def monthly_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.monthly_update_log(feeds.enriched_as_of, feeds.seq_width)
 
 
+def monthly_close_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each company's average close (names as of arrival)."""
+    return mo.monthly_close_change(Feeds(spark, data_dir).monthly_as_of())
+
+
 # ---------------------------------------------------------------- windows
 
 
