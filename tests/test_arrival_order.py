@@ -120,3 +120,13 @@ def test_enriched_columns(spark, sf001):
     from tickflow.plans.batch import enrich_as_of_arrival
 
     assert enrich_as_of_arrival(spark, sf001).columns == ENRICHED_COLUMNS
+
+
+def test_name_intervals_follow_next_line(spark):
+    rows = [(s, "AAA" if s % 3 else "BBB", f"n{s}") for s in range(1, 200)]
+    symbols = spark.createDataFrame(rows, "seq BIGINT, stock STRING, stock_name STRING")
+    for width in (1, 5, 1000):
+        got = {r.from_seq: r.to_seq for r in en.name_intervals(symbols, width).collect()}
+        w = Window.partitionBy("stock").orderBy("seq")
+        want = {r.seq: r.nxt for r in symbols.select("seq", F.lead("seq").over(w).alias("nxt")).collect()}
+        assert got == want, width

@@ -8,17 +8,17 @@ Two readings of the symbol feed:
   name of the latest symbol line that arrived before it, as the live job
   sees it. This is an as-of join, done as an equi-join on the symbol plus
   a range test on ``seq`` against the interval during which each symbol
-  line was current; the intervals come from a window over symbol lines,
-  which are few per symbol.
+  line was current.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.expressions import name_or_default
 from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, lookup_join
+from tickflow.operators.scans import Measure, block_width, running_aggregates
 
 ENRICHED_COLUMNS = [
     "seq", "date", "open", "high", "low", "close", "adj_close", "volume", "stock", "stock_name",
@@ -33,15 +33,28 @@ def enrich_quotes(
     return lookup_join(quotes, table, ["stock"], "inner", max_broadcast_rows)
 
 
-def name_intervals(parsed_symbols: DataFrame) -> DataFrame:
-    """Per symbol line: the seq range (from_seq, to_seq) during which its name is current."""
-    by_symbol = Window.partitionBy("stock").orderBy("seq")
-    return parsed_symbols.select(
-        "stock",
-        F.col("seq").alias("from_seq"),
-        F.lead("seq").over(by_symbol).alias("to_seq"),
-        name_or_default(F.col("stock_name")).alias("stock_name"),
+def name_intervals(parsed_symbols: DataFrame, width: int | None = None) -> DataFrame:
+    """Per symbol line: the seq range (from_seq, to_seq) during which its name is current.
+
+    ``to_seq`` is the next line of the same symbol: the smallest seq among
+    the symbol's later lines, taken as a running minimum in descending seq
+    order by the two-level scan, so even a symbol listed over and over is
+    spread over blocks of ``width`` seq values.
+    """
+    lines = parsed_symbols.select(
+        "stock", "seq", name_or_default(F.col("stock_name")).alias("stock_name"),
+        (-F.col("seq")).alias("_desc"),
+    )
+    width = width or block_width(lines, "seq")
+    nexts = running_aggregates(
+        lines,
+        group=["stock"],
+        order=["_desc"],
+        buckets=[F.floor(F.col("_desc") / F.lit(width))],
+        measures=[Measure("to_seq", "min", "seq")],
+        exclusive=True,
     )
+    return nexts.select("stock", F.col("seq").alias("from_seq"), "to_seq", "stock_name")
 
 
 def enrich_as_of_arrival(

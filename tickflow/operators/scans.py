@@ -41,6 +41,12 @@ _RUNNING = {
     "min": lambda c: F.min(c),
     "max": lambda c: F.max(c),
 }
+_BLOCK_TOTAL = {
+    "sum": lambda c: F.sum(c),
+    "count": lambda c: F.count(c),
+    "min": lambda c: F.min(c),
+    "max": lambda c: F.max(c),
+}
 _COMBINE_TOTALS = {
     "sum": lambda c: F.sum(c),
     "count": lambda c: F.sum(c),
@@ -51,7 +57,11 @@ _COMBINE_TOTALS = {
 
 def _combine(kind: str, local: Column, prior: Column) -> Column:
     if kind in ("sum", "count"):
-        return F.when(prior.isNull(), local).otherwise(local + prior)
+        return (
+            F.when(prior.isNull(), local)
+            .when(local.isNull(), prior)
+            .otherwise(local + prior)
+        )
     if kind == "min":
         return F.least(local, prior)
     return F.greatest(local, prior)
@@ -78,12 +88,14 @@ def running_aggregates(
     order: list[str],
     buckets: list[Column],
     measures: list[Measure],
+    exclusive: bool = False,
 ) -> DataFrame:
     """Add one column per measure holding its running value in ``order``.
 
     ``buckets`` are expressions that never decrease along ``order`` inside a
     group (for example ``seq div width``). Rows with equal order values
-    must not exist within a group.
+    must not exist within a group. With ``exclusive`` the value covers the
+    rows strictly before each row (null, or 0 for counts, on the first).
     """
     bucket_names = [f"_b{i}" for i in range(len(buckets))]
     staged = df.select("*", *[b.alias(n) for b, n in zip(buckets, bucket_names)])
@@ -91,19 +103,20 @@ def running_aggregates(
     in_block = (
         Window.partitionBy(*group, *bucket_names)
         .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     )
+
+    def source(m: Measure) -> Column:
+        return F.col(m.source) if m.source else F.lit(1)
+
     local = staged.select(
         "*",
-        *[
-            _RUNNING[m.kind](F.col(m.source) if m.source else F.lit(1)).over(in_block).alias(f"_l_{m.name}")
-            for m in measures
-        ],
+        *[_RUNNING[m.kind](source(m)).over(in_block).alias(f"_l_{m.name}") for m in measures],
     )
 
-    order_key = F.struct(*order)
+    # Block totals from the same partitioning as the in-block window: no new shuffle.
     totals = local.groupBy(*group, *bucket_names).agg(
-        *[F.max_by(f"_l_{m.name}", order_key).alias(f"_t_{m.name}") for m in measures]
+        *[_BLOCK_TOTAL[m.kind](source(m)).alias(f"_t_{m.name}") for m in measures]
     )
     earlier = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
     if group:

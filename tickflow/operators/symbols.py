@@ -8,7 +8,7 @@ regular expression, so parsing stays a code-generated column expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.expressions import name_or_default
@@ -111,8 +111,8 @@ def names_as_of(parsed: DataFrame, as_of_seq: int) -> DataFrame:
 def symbol_rename_history(parsed: DataFrame) -> DataFrame:
     """Every (symbol, name) pair with first/last arrival, line count and currency.
 
-    The per-symbol window runs over the aggregated pairs (one row per
-    distinct name), not over lines.
+    Per-symbol figures come from a second aggregation over the pairs,
+    joined back on the symbol, so no task holds all of one symbol's names.
     """
     pairs = (
         parsed.withColumn("stock_name", name_or_default(F.col("stock_name")))
@@ -123,11 +123,12 @@ def symbol_rename_history(parsed: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
         )
     )
-    per_stock = Window.partitionBy("stock")
-    return pairs.select(
-        "stock", "stock_name", "first_seq", "last_seq", "lines",
-        F.count(F.lit(1)).over(per_stock).alias("names"),
-        (F.col("last_seq") == F.max("last_seq").over(per_stock)).alias("is_current"),
+    per_stock = pairs.groupBy("stock").agg(
+        F.count(F.lit(1)).alias("names"), F.max("last_seq").alias("_newest")
+    )
+    return pairs.join(per_stock, "stock").select(
+        "stock", "stock_name", "first_seq", "last_seq", "lines", "names",
+        (F.col("last_seq") == F.col("_newest")).alias("is_current"),
     )
 
 
