@@ -61,6 +61,7 @@ def enrich_as_of_arrival(
     quotes: DataFrame,
     parsed_symbols: DataFrame,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    width: int | None = None,
 ) -> DataFrame:
     """Give each quote the name current when it arrived; drop quotes listed later.
 
@@ -68,7 +69,7 @@ def enrich_as_of_arrival(
     ``seq < to_seq`` (open-ended for the latest line), so the join never
     multiplies rows. Extra quote columns are carried through.
     """
-    intervals = name_intervals(parsed_symbols)
+    intervals = name_intervals(parsed_symbols, width)
     q = quotes.alias("q")
     s = intervals.alias("s")
     cond = (
@@ -76,7 +77,8 @@ def enrich_as_of_arrival(
         & (F.col("s.from_seq") < F.col("q.seq"))
         & (F.col("s.to_seq").isNull() | (F.col("q.seq") < F.col("s.to_seq")))
     )
-    right = F.broadcast(s) if fits_broadcast(intervals, max_broadcast_rows) else s
+    # One interval per symbol line: size-check the lines, not the windowed intervals.
+    right = F.broadcast(s) if fits_broadcast(parsed_symbols, max_broadcast_rows) else s
     joined = q.join(right, cond, "inner")
     return joined.select(*[F.col(f"q.{c}") for c in quotes.columns], F.col("s.stock_name"))
 

@@ -62,10 +62,15 @@ class Feeds:
         """Quotes named with the current symbol table."""
         return en.enrich_quotes(self.quotes, self.names)
 
+    @cached_property
+    def symbol_width(self) -> int:
+        """Seq block width for scans over symbol lines (from the raw seq column)."""
+        return block_width(self.symbol_lines, "seq")
+
     @cached_property
     def enriched_as_of(self) -> DataFrame:
         """Quotes named as of arrival."""
-        return en.enrich_as_of_arrival(self.quotes, self.symbols)
+        return en.enrich_as_of_arrival(self.quotes, self.symbols, width=self.symbol_width)
 
     @cached_property
     def seq_width(self) -> int:
@@ -81,7 +86,7 @@ class Feeds:
 
     def anomaly_update_log(self, days: int = DAYS, percent: float = PERCENT) -> DataFrame:
         quotes = tables.spread_input(qu.valid_quotes(self.quote_lines, keep=["arrived_at"]))
-        enriched = en.enrich_as_of_arrival(quotes, self.symbols)
+        enriched = en.enrich_as_of_arrival(quotes, self.symbols, width=self.symbol_width)
         windows = wi.on_time_windows(
             enriched, self.seq_width, days, keep=["low", "high", "arrived_at"]
         )
