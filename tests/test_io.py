@@ -61,7 +61,7 @@ def test_read_lines_does_not_depend_on_splits(spark):
 
 def test_feed_records_positions_follow_file_order(spark, sf001):
     lines = tables.symbol_lines(spark, sf001)
-    recs = topics.feed_records(lines, topics.SYMBOL_TOPIC).collect()
+    recs = topics.feed_records(lines, topics.SYMBOL_TOPIC).drop("src_file").collect()
     want = sorted((r.src_file, r.line_no, r.line) for r in lines.collect() if r.line_no > 1)
     got = sorted((r.position, r.value) for r in recs)
     assert [p for p, _ in got] == list(range(len(want)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import documents as do
 from tickflow.operators import quotes as qu
 from tickflow.operators import symbols as sy
+from tickflow.plans import batch
 from tickflow.plans.batch import DAYS, PERCENT, Feeds
 from tickflow.session import checkpoint_root
 from tickflow.sources import topics
@@ -73,19 +74,15 @@ def load_symbol_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly summary table (current names) and return it."""
-    from tickflow.plans.batch import monthly_summary
-
     return publish_table(
-        spark, monthly_summary(spark, data_dir), job_folder(spark, "monthly_summary", data_dir)
+        spark, batch.monthly_summary(spark, data_dir), job_folder(spark, "monthly_summary", data_dir)
     )
 
 
 def price_swing_anomalies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the anomaly table (3-day windows, swing above 40 %) and return it."""
-    from tickflow.plans.batch import price_swing_anomalies
-
     return publish_table(
-        spark, price_swing_anomalies(spark, data_dir), job_folder(spark, "anomalies", data_dir)
+        spark, batch.price_swing_anomalies(spark, data_dir), job_folder(spark, "anomalies", data_dir)
     )
 
 
@@ -141,14 +138,10 @@ def publish_feed_records(
         topics.feed_records(feeds.symbol_lines, topics.SYMBOL_TOPIC)
     )
     if servers:
-        topics.write_topic(
-            records.orderBy("topic", "position").select(
-                "topic", F.lit(None).cast("string").alias("key"), "value"
-            ),
-            servers,
-        )
-        return records
-    return publish_table(spark, records, job_folder(spark, "feed_topics", data_dir))
+        topics.write_feed_records(records, servers)
+    else:
+        records = publish_table(spark, records, job_folder(spark, "feed_topics", data_dir))
+    return records.select("topic", "position", "value")
 
 
 def feed_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
