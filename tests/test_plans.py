@@ -48,3 +48,23 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_monthly_aggregation_is_partial_before_shuffle(spark, sf001):
     plan = _plan(batch.monthly_summary(spark, sf001))
     assert "partial_sum" in plan and "partial_min" in plan
+
+
+def test_joins_fall_back_to_shuffle_above_the_limit(spark, sf001):
+    from tickflow.operators import enrich as en
+    from tickflow.plans.batch import Feeds
+
+    feeds = Feeds(spark, sf001)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for build in (
+            lambda limit: en.enrich_quotes(feeds.quotes, feeds.names, limit),
+            lambda limit: en.enrich_as_of_arrival(feeds.quotes, feeds.symbols, limit),
+        ):
+            small, large = build(1_000_000), build(0)
+            assert "BroadcastHashJoin" in _plan(small)
+            assert "SortMergeJoin" in _plan(large) and "BroadcastHashJoin" not in _plan(large)
+            assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
