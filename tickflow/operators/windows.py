@@ -263,12 +263,19 @@ def anomaly_parameter_sweep(
     windows = fanned.groupBy("days", *WINDOW_KEY).agg(
         F.min("low").alias("low"), F.max("high").alias("high")
     ).withColumn("high_low_diff", swing_ratio(F.col("low"), F.col("high")))
-    aggs = [F.count(F.lit(1)).alias("windows")]
+    # Per (D, stock): window count, anomalies per P and the largest ratio. A
+    # stock has anomalies at P exactly when its largest ratio exceeds P, so
+    # distinct stocks become conditional counts (no distinct aggregation).
+    per_stock = windows.groupBy("days", "stock").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.max("high_low_diff").alias("_peak"),
+        *[F.count_if(F.col("high_low_diff") > threshold(p)).alias(f"a{p}") for p in percent_grid],
+    )
+    aggs = [F.sum("windows").alias("windows")]
     for p in percent_grid:
-        hit = F.col("high_low_diff") > threshold(p)
-        aggs.append(F.count_if(hit).alias(f"a{p}"))
-        aggs.append(F.count_distinct(F.when(hit, F.col("stock"))).alias(f"s{p}"))
-    per_days = windows.groupBy("days").agg(*aggs)
+        aggs.append(F.sum(f"a{p}").alias(f"a{p}"))
+        aggs.append(F.count_if(F.col("_peak") > threshold(p)).alias(f"s{p}"))
+    per_days = per_stock.groupBy("days").agg(*aggs)
     rows = F.array(*[
         F.struct(
             F.lit(p).alias("percent"), F.col(f"a{p}").alias("anomalies"), F.col(f"s{p}").alias("stocks")
