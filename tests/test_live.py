@@ -91,3 +91,57 @@ def test_anomaly_store_merges_increments(spark, sf0001):
         [tuple(r) for r in got_df.collect()], [tuple(r) for r in want_df.collect()],
         got_df.columns, ["stock", "stock_name", "start_date"],
     )
+
+
+def _records(spark, feeds):
+    """Kafka-shaped records of both input topics (header lines are never sent)."""
+    from tickflow.sources import topics
+
+    def shaped(lines, topic):
+        return lines.filter("line_no > 1").select(
+            F.lit(None).cast("binary").alias("key"),
+            F.encode("line", "UTF-8").alias("value"),
+            F.lit(topic).alias("topic"),
+            F.lit(0).alias("partition"),
+            F.col("seq").alias("offset"),
+            F.col("arrived_at").cast("timestamp").alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        )
+
+    return shaped(feeds.quote_lines, topics.QUOTE_TOPIC).unionByName(
+        shaped(feeds.symbol_lines, topics.SYMBOL_TOPIC)
+    )
+
+
+def test_topic_batches_continue_arrival_positions(spark, sf0001):
+    from tickflow.operators import quotes as qu
+    from tickflow.operators import symbols as sy
+    from tickflow.sources import topics
+
+    feeds = Feeds(spark, sf0001)
+    records = _records(spark, feeds)
+    # Reference: the whole topic history numbered at once, then the batch definitions.
+    whole = topics.feed_from_records(records, 0)
+    seqs = [r.seq for r in whole.select("seq").collect()]
+    assert sorted(seqs) == list(range(1, len(seqs) + 1))
+    quotes = qu.valid_quotes(whole.filter("feed = 'quotes'"))
+    symbols = sy.parse_symbol_lines(whole.filter("feed = 'symbols'"))
+    want_df = mo.monthly_summary(en.enrich_as_of_arrival(quotes, symbols))
+
+    job = LiveJob(spark, os.path.join(tempfile.mkdtemp(prefix="topics-"), "state"))
+    cuts = records.agg(
+        F.percentile_approx(F.unix_micros("timestamp"), [0.3, 0.7], 10000)
+    ).first()[0]
+    bounds = [None, *cuts, None]
+    for i in range(3):
+        part = records
+        if bounds[i] is not None:
+            part = part.filter(F.unix_micros("timestamp") > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.filter(F.unix_micros("timestamp") <= bounds[i + 1])
+        job.process_topic_batch(part, i)
+    got_df = job.monthly()
+    assert_same_rows(
+        [tuple(r) for r in got_df.collect()], [tuple(r) for r in want_df.collect()],
+        got_df.columns, mo.MONTH_KEY,
+    )

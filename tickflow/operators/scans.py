@@ -75,10 +75,17 @@ def block_width(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_R
     stats = df.agg(
         F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+    if stats is None:
         return 1
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    blocks = max(1, -(-int(stats["n"]) // block_rows))
+    return width_for(stats["lo"], stats["hi"], stats["n"], block_rows)
+
+
+def width_for(lo, hi, n, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
+    """Block width for ``n`` rows with order values in [lo, hi]."""
+    if not n or lo is None or hi is None:
+        return 1
+    span = int(hi) - int(lo) + 1
+    blocks = max(1, -(-int(n) // block_rows))
     return max(1, -(-span // blocks))
 
 
