@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.expressions import document_key
+from tickflow.sources.topics import ANOMALY_TOPIC, MONTHLY_TOPIC
 
 MONTHLY_VALUE_FIELDS = [
     "close_avg", "low", "high", "volume_sum", "year", "month", "stock", "stock_name",
@@ -80,8 +81,10 @@ def decode_anomaly_documents(docs: DataFrame) -> DataFrame:
 
 def result_records(monthly_docs: DataFrame, anomaly_docs: DataFrame) -> DataFrame:
     """Both document sets as (topic, key, value) records for their output topics."""
-    monthly = monthly_docs.select(F.lit("aggregated").alias("topic"), F.col("doc_key").alias("key"), "value")
+    monthly = monthly_docs.select(
+        F.lit(MONTHLY_TOPIC).alias("topic"), F.col("doc_key").alias("key"), "value"
+    )
     anomalies = anomaly_docs.select(
-        F.lit("anomaly-stocks").alias("topic"), F.col("doc_key").alias("key"), "value"
+        F.lit(ANOMALY_TOPIC).alias("topic"), F.col("doc_key").alias("key"), "value"
     )
     return monthly.unionByName(anomalies)
