@@ -133,3 +133,46 @@ def test_versioned_table_rerun_replaces(spark):
     table.publish(df)
     assert table.read().count() == 3
     assert table.versions() == [1, 2]
+
+
+def test_line_stream_resumes_without_loss_or_repeat(spark):
+    import time
+
+    from tickflow.streaming import files as file_stream
+
+    base = tempfile.mkdtemp(prefix="stream-")
+    feed_dir, out = os.path.join(base, "in"), os.path.join(base, "out")
+    # Made-up feed files delivered in two rounds, with increasing modification times.
+    layout = {f"q/f_{i:03d}.csv": ["hdr", f"a{i}", "", f"b{i}"] for i in range(6)}
+    stamp = time.time() - 100
+    for round_files in (sorted(layout)[:3], sorted(layout)[3:]):
+        for name in round_files:
+            _write_files(feed_dir, {name: layout[name]})
+            stamp += 1
+            os.utime(os.path.join(feed_dir, name), (stamp, stamp))
+        file_stream.run_line_stream(spark, feed_dir, out, header_lines=1, files_per_trigger=1)
+    got = sorted(tuple(r) for r in file_stream.current_lines(spark, out).collect())
+    assert got == _expected(layout, 1)
+
+
+def test_document_index_from_update_log(spark, sf0001):
+    from tickflow.operators import monthly as mo
+    from tickflow.plans import indexes
+    from tickflow.plans.batch import Feeds
+
+    feeds = Feeds(spark, sf0001)
+    log = mo.monthly_update_log(feeds.enriched_as_of, 1_000_000)
+    cut = log.agg(F.percentile_approx("seq", 0.5, 10000)).first()[0]
+    index = indexes.monthly_index(spark, os.path.join(tempfile.mkdtemp(prefix="idx-"), "m"))
+    indexes.upsert_monthly_versions(index, log.filter(F.col("seq") <= cut), 0)
+    indexes.upsert_monthly_versions(index, log.filter(F.col("seq") > cut), 1)
+    indexes.upsert_monthly_versions(index, log.filter(F.col("seq") <= cut), 0)
+    view = indexes.index_view(index)
+    want = mo.monthly_summary(feeds.enriched_as_of)
+    got = {tuple(r)[1:5]: tuple(r)[5:] for r in view.collect()}
+    exp = {tuple(r)[:4]: tuple(r)[4:] for r in want.collect()}
+    assert got.keys() == exp.keys()
+    for k, v in exp.items():
+        assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(got[k], v)), k
+    keys = {r.doc_key for r in view.collect()}
+    assert all(k.count(";") >= 2 for k in keys)
