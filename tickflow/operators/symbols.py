@@ -103,7 +103,7 @@ def latest_names(parsed: DataFrame) -> DataFrame:
     )
 
 
-def names_as_of(parsed: DataFrame, as_of_seq: int) -> DataFrame:
+def names_as_of(parsed: DataFrame, as_of_seq: float) -> DataFrame:
     """The symbol table as it stood at arrival position ``as_of_seq`` (exclusive)."""
     return latest_names(parsed.filter(F.col("seq") < F.lit(as_of_seq)))
 

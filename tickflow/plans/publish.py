@@ -161,6 +161,6 @@ def feed_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumn("out_of_order", F.col("path_rank") != F.col("stream_rank"))
 
 
-def symbol_names_as_of(spark: SparkSession, data_dir: str, as_of_seq: int) -> DataFrame:
+def symbol_names_as_of(spark: SparkSession, data_dir: str, as_of_seq: float) -> DataFrame:
     """The symbol table as it stood at arrival position ``as_of_seq``."""
     return sy.names_as_of(Feeds(spark, data_dir).symbols, as_of_seq)
