@@ -1,0 +1,18 @@
+"""Intermediate tables on storage that every executor can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tickflow.session import new_work_dir
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Later steps start from the written files, so they neither repeat the work
+    nor see other rows after an executor is lost.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
