@@ -6,10 +6,14 @@ returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.ball_tree import top_k_inner_product
+from tickflow.llm.bpe import tokenize
+from tickflow.llm.language_mix import identify_languages, learn_languages
 from tickflow.llm.length_buckets import pack_by_length
 from tickflow.llm.metric_join import near_vectors
 from tickflow.llm.sentence_spans import drop_repeated_sentences
@@ -34,3 +38,29 @@ def documents_without_repeated_sentences(spark: SparkSession, data_dir: str) ->
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of embeddings with equal label and a cosine of 0.93 or more."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def held_out(id_col: str) -> Column:
+    """True for the fifth of all documents that no model learns from."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = learn_languages(docs.filter(~held_out("doc_id")))
+    return identify_languages(docs, model).withColumn("held_out", held_out("doc_id"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digests of every document's tokens, and the digest of the text they decode to.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokenize(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
