@@ -16,6 +16,7 @@ from tickflow.llm.bpe import tokenize
 from tickflow.llm.language_mix import identify_languages, learn_languages
 from tickflow.llm.length_buckets import pack_by_length
 from tickflow.llm.metric_join import near_vectors
+from tickflow.llm.pii_spans import PATTERN_KINDS, find_personal_data, learn_spans
 from tickflow.llm.sentence_spans import drop_repeated_sentences
 from tickflow.sources.tables import read_table
 
@@ -64,3 +65,18 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the plain forms, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, learn_spans(docs))
+    return found.select(
+        "doc_id",
+        *[
+            F.regexp_count("base", F.lit(f"(^|,){kind}:")).cast("bigint").alias(f"n_{kind}")
+            for kind in PATTERN_KINDS
+        ],
+        F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"),
+        "spans",
+    )
