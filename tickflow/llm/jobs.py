@@ -16,6 +16,7 @@ from tickflow.llm.bpe import tokenize
 from tickflow.llm.language_mix import identify_languages, learn_languages
 from tickflow.llm.length_buckets import pack_by_length
 from tickflow.llm.metric_join import near_vectors
+from tickflow.llm.page_template import extract_main_text
 from tickflow.llm.pii_spans import PATTERN_KINDS, find_personal_data, learn_spans
 from tickflow.llm.sentence_spans import drop_repeated_sentences
 from tickflow.sources.tables import read_table
@@ -80,3 +81,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"),
         "spans",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page and its length in characters."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("bigint")
+    )
