@@ -19,6 +19,7 @@ from tickflow.llm.metric_join import near_vectors
 from tickflow.llm.page_template import extract_main_text
 from tickflow.llm.pii_spans import PATTERN_KINDS, find_personal_data, learn_spans
 from tickflow.llm.sentence_spans import drop_repeated_sentences
+from tickflow.llm.shingle_join import link_near_duplicates
 from tickflow.sources.tables import read_table
 
 
@@ -88,3 +89,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("bigint")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their word shingles."""
+    return link_near_duplicates(read_table(spark, data_dir, "documents"))
