@@ -20,6 +20,7 @@ from tickflow.llm.page_template import extract_main_text
 from tickflow.llm.pii_spans import PATTERN_KINDS, find_personal_data, learn_spans
 from tickflow.llm.sentence_spans import drop_repeated_sentences
 from tickflow.llm.shingle_join import link_near_duplicates
+from tickflow.llm.suffix_dedup import drop_repeated_strings
 from tickflow.sources.tables import read_table
 
 
@@ -94,3 +95,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their word shingles."""
     return link_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that stood earlier in the corpus."""
+    return drop_repeated_strings(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
