@@ -302,6 +302,32 @@ def find_personal_data(
     return rows.mapInArrow(searched, f"`{id_col}` {rows.schema['_id'].dataType.simpleString()}, base string, spans string")
 
 
+def mask_personal_data(docs: DataFrame, model: SemiMarkovCrf, text_col: str = "text") -> DataFrame:
+    """The same rows with every span of personal data replaced by its kind, as in ``<email>``.
+
+    Overlapping spans are replaced together, by the kind of the first. Null texts stay null.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crf = shared.value
+        for batch in batches:
+            texts = [t and mask(t, all_spans(t, crf)[1]) for t in batch[text_col].to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index(text_col), text_col, pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(masked, docs.schema)
+
+
+def mask(text: str, spans: list[Span]) -> str:
+    """``text`` with each run of overlapping spans replaced by the kind of its first."""
+    parts, end = [], 0
+    for start, stop, kind in spans:
+        if start >= end:
+            parts += [text[end:start], f"<{kind}>"]
+        end = max(end, stop)
+    return "".join([*parts, text[end:]])
+
+
 def all_spans(text: str, model: SemiMarkovCrf) -> tuple[list[Span], list[Span]]:
     """The spans of the patterns, and these with the ones that the model adds."""
     base = pattern_spans(text)

@@ -19,9 +19,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tickflow.llm.shingles import mixed
 from tickflow.llm.staging import staged
@@ -236,7 +238,15 @@ def merged_repeats(hashes: list[bytes], docs: np.ndarray, starts: np.ndarray) ->
     return (docs != docs[first[at]]) | (starts != starts[first[at]])
 
 
-def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """The text of UTF-8 bytes, without characters of which a part is missing."""
+    return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
+
+
+def drop_repeated_strings(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Documents without the bytes that repeat earlier strings of 100 bytes.
 
     Returns one row per input row: the id, ``kept`` (the remaining bytes of the
@@ -245,11 +255,14 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     what is left of it, and never across documents. Null and empty texts have no
     bytes. Rows that repeat both id and text count as one document and keep the
     same bytes; rows without an id are returned whole and never count as earlier
-    text. Other columns are ignored. An empty table gives an empty result.
+    text. The columns named in ``carry`` come along in a struct ``carried``; others
+    are ignored. An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text")).withColumn(
-        "_key", F.xxhash64("_text")
-    )
+    rows = docs.select(
+        F.col(id_col).alias("_id"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("_text"),
+        *([F.struct(*carry).alias("carried")] if carry else []),
+    ).withColumn("_key", F.xxhash64("_text"))
     id_type = rows.schema["_id"].dataType.simpleString()
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,7 +337,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     run = f"_id {id_type}, _key bigint, _start int, _windows int"
     merge_tasks = size // (8 * SHARD_BYTES) + 1
     removed = (
-        rows.join(places, ["_id", "_key"])
+        rows.join(places, ["_id", "_key"])  # with all columns, so that the join below can use the same shuffle
         .mapInArrow(
             cut, f"_id {id_type}, _key bigint, _start int, _shard bigint, _spread boolean, _piece binary"
         )
@@ -354,10 +367,15 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 gone.append(len(text) - len(rest))
                 spans.append(removed_runs)
             yield pa.RecordBatch.from_arrays(
-                [batch["_id"], pa.array(kept, pa.binary()), *[pa.array(x, pa.int64()) for x in (total, gone, spans)]],
-                [id_col, "kept", "n_bytes", "n_removed", "n_spans"],
+                [batch["_id"], pa.array(kept, pa.binary()), *[pa.array(x, pa.int64()) for x in (total, gone, spans)],
+                 *[batch[c] for c in brought]],
+                [id_col, "kept", "n_bytes", "n_removed", "n_spans", *brought],
             )
 
-    return rows.join(removed, ["_id", "_key"], "left").mapInArrow(
-        without, f"`{id_col}` {id_type}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
-    )
+    brought = ["carried"] if carry else []
+    schema = StructType([StructField(id_col, rows.schema["_id"].dataType), StructField("kept", BinaryType())])
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema.add(name, LongType())
+    for name in brought:
+        schema.add(name, rows.schema[name].dataType)
+    return rows.join(removed, ["_id", "_key"], "left").mapInArrow(without, schema)
