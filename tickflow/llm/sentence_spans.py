@@ -95,11 +95,13 @@ def drop_repeated_sentences(
         ),
         "sentence-runs",
     )
-    first = (
+    # Written first, so that the join has both sides to itself and can split a very common run.
+    first = staged(
         spans.groupBy("_hash")
         .agg(F.min(F.struct("_id", "_start")).alias("_first"), F.count("*").alias("_n"))
         .filter("_n > 1")
-        .select("_hash", "_first")
+        .select("_hash", "_first"),
+        "repeated-runs",
     )
     removed = (
         spans.join(first, "_hash")
