@@ -11,8 +11,9 @@ documents share out of the prefixes. It finds the pairs; the other orders, by
 different hashes, are applied to these pairs before they are compared.
 
 Documents need not be compared once a chain of links joins them. So each
-shingle's documents are first compared with the first among them, which joins
-large groups of copies in one step, and then pairs across groups are compared.
+shingle's documents are first compared with a few leaders among them, which joins
+large groups of copies at a cost in proportion to their size. Then every pair
+that is still in different groups is compared.
 """
 
 from __future__ import annotations
@@ -38,6 +39,12 @@ FREQUENT_SHINGLES = 1_000_000
 FREQUENT_DOCS = 16
 
 OTHER_ORDERS = 2
+
+# Leaders of each shingle's documents in the rounds before all pairs across groups are compared.
+LEADERS = (1, 4)
+
+# Up to so many documents of a shingle, each pair is passed on to be counted; beyond, the join counts itself.
+SHORT_LIST = 24
 SLICE_ROWS = 500
 
 
@@ -170,10 +177,9 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     together = Window.partitionBy("_shingle")
     shared = staged(
         distinct.mapInArrow(prefixes, "_shingle bigint, _id bigint, _n int")
-        .withColumn("_first", F.min(F.struct("_id", "_n")).over(together))
         .withColumn("_docs", F.count("*").over(together))
         .filter("_docs > 1")
-        .select("_shingle", "_id", "_n", "_first"),
+        .select("_shingle", "_id", "_n", F.col("_id").alias("_group")),
         "shared-shingles",
     )
 
@@ -190,24 +196,62 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         right = texts.select(F.col("_id").alias("b"), F.col("_text").alias("_text_b"))
         return staged(pairs.join(right, "b").join(left, "a").mapInArrow(_compared, "a bigint, b bigint"), "similar-pairs")
 
+    different = "a < b AND _group_a <> _group_b"
     alike = UNDER * F.least("n", "m") >= OVER * F.greatest("n", "m")
-    to_first = shared.select(F.col("_first._id").alias("a"), F.col("_id").alias("b"), F.col("_first._n").alias("n"), F.col("_n").alias("m"))
-    links = compared(enough(to_first.filter("a <> b").filter(alike)))
-    groups = components(links).select(F.col("node").alias("_id"), F.col("component").alias("_group"))
-
-    # Shingles whose documents are still in several groups, and the pairs across these.
-    grouped = shared.drop("_first").join(groups, "_id", "left").withColumn("_group", F.coalesce("_group", "_id"))
-    apart = staged(
-        grouped.withColumn("_least", F.min("_group").over(together))
-        .withColumn("_most", F.max("_group").over(together))
-        .filter("_least < _most")
-        .select("_shingle", "_id", "_n", "_group"),
-        "shingles-across-groups",
-    )
-    a = apart.toDF("_shingle", "a", "n", "_group_a")
-    b = apart.toDF("_shingle", "b", "m", "_group_b")
-    across = a.join(b, "_shingle").filter("a < b AND _group_a <> _group_b").filter(alike)
-    links = links.union(compared(enough(across)))
+
+    def with_leaders(lists: DataFrame, leaders: int) -> DataFrame:
+        """Each document of a shingle with each of the shingle's leaders, the smaller id first."""
+        leader = {
+            f"_leader_{i}": F.min(F.struct(F.xxhash64("_id", F.lit(leaders + i)), "_id", "_n", "_group")).over(together)
+            for i in range(leaders)
+        }
+        met = lists.withColumns(leader).withColumn("_leader", F.explode(F.array_distinct(F.array(*leader))))
+        low, high = F.struct("_id", "_n", "_group"), F.struct("_leader._id", "_leader._n", "_leader._group")
+        pair = met.select(F.least(low, high).alias("x"), F.greatest(low, high).alias("y"))
+        return pair.select(
+            F.col("x._id").alias("a"), F.col("y._id").alias("b"), F.col("x._n").alias("n"), F.col("y._n").alias("m"),
+            F.col("x._group").alias("_group_a"), F.col("y._group").alias("_group_b"),
+        )
+
+    def across_groups(lists: DataFrame, links: DataFrame) -> DataFrame:
+        """The shingles whose documents are still in several groups."""
+        groups = components(links).select(F.col("node").alias("_id"), F.col("component").alias("_linked"))
+        return staged(
+            lists.join(groups, "_id", "left")
+            .withColumn("_group", F.coalesce("_linked", "_id"))
+            .withColumn("_least", F.min("_group").over(together))
+            .withColumn("_most", F.max("_group").over(together))
+            .filter("_least < _most")
+            .select("_shingle", "_id", "_n", "_group"),
+            "shingles-across-groups",
+        )
+
+    def pairs_across(lists: DataFrame) -> DataFrame:
+        """All pairs in different groups that share enough prefix shingles.
+
+        A pair with a long list in common comes from the first of these alone, once its
+        shingles have been counted from both prefixes; other pairs are counted over
+        the lists that they share.
+        """
+        listed = lists.withColumn("_long", F.count("*").over(together) > SHORT_LIST)
+        prefix = listed.groupBy("_id").agg(
+            F.collect_list("_shingle").alias("_all"), F.collect_list(F.when(F.col("_long"), F.col("_shingle"))).alias("_in")
+        )
+        long = staged(listed.filter("_long").drop("_long").join(prefix, "_id").select(*lists.columns, "_all", "_in"), "long-lists")
+        first = F.array_min(F.array_intersect("_in_a", "_in_b")) == F.col("_shingle")
+        count = F.size(F.array_intersect("_all_a", "_all_b")) >= needed(F.col("n"), F.col("m"))
+        a = long.toDF("_shingle", "a", "n", "_group_a", "_all_a", "_in_a")
+        b = long.toDF("_shingle", "b", "m", "_group_b", "_all_b", "_in_b")
+        from_long = a.join(b, "_shingle").filter(different).filter(alike).filter(first).filter(count).select("a", "b")
+        short = listed.filter("NOT _long").drop("_long")
+        a, b = short.toDF("_shingle", "a", "n", "_group_a"), short.toDF("_shingle", "b", "m", "_group_b")
+        return from_long.union(enough(a.join(b, "_shingle").filter(different).filter(alike))).distinct()
+
+    lists, links = shared, copies.select(F.col("_rep").alias("a"), F.col("_id").alias("b")).limit(0)
+    for leaders in LEADERS:
+        links = links.union(compared(enough(with_leaders(lists, leaders).filter(different).filter(alike))))
+        lists = across_groups(lists, links)
+    links = links.union(compared(pairs_across(lists)))
     joined = components(links.union(copies.select("_rep", "_id")))
     return (
         sets.join(joined.withColumnRenamed("node", "_id"), "_id", "left")
