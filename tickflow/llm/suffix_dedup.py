@@ -6,7 +6,8 @@ in a document with a smaller id, or earlier in the same document.
 1. Every window of ``LENGTH`` bytes has an anchor: the short piece inside it with
    the smallest hash. Equal windows have equal anchors, so only windows whose anchor
    occurs twice in the corpus can repeat; the rest of the text stays where it is.
-2. The text around repeated anchors is dealt into shards by anchor. Each shard
+2. The text around repeated anchors is dealt into shards by anchor. Pieces of text
+   that are equal as a whole go in once, from their earliest place. Each shard
    sorts its suffixes by Larsson-Sadakane refinement and finds their common
    prefixes by Kasai's method; neighbours that share ``LENGTH`` bytes are repeats.
 3. An anchor with very many occurrences is spread over several shards. These pass on
@@ -17,6 +18,7 @@ in a document with a smaller id, or earlier in the same document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -58,14 +60,30 @@ def slices(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, texts[first:]
 
 
-def anchored_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: text number, first window, number of windows, anchor hash."""
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of an odd number and of its inverse, modulo 2**64."""
+    base = 0xD1342543DE82EF95
+    return tuple(
+        np.cumprod(np.r_[np.uint64(1), np.full(size, x, dtype=np.uint64)]) for x in (base, pow(base, -1, 2**64))
+    )
+
+
+def piece_hashes(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each piece of a text, from sums over the text up to its start and end."""
+    power, inverse = _powers(1 << len(letters).bit_length())
+    upto = np.r_[np.uint64(0), np.cumsum(letters * power[: len(letters)])]
+    return mixed((upto[starts + sizes] - upto[starts]) * inverse[starts] + sizes.astype(np.uint64))
+
+
+def anchored_windows(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor: text number, first window, number of windows, anchor and text hash."""
     data, starts, sizes = _joined(texts)
     if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 5
     # Hashes of pieces of 1, 2, 4, ... bytes, and of ANCHOR bytes from two overlapping ones.
-    piece = mixed(np.arange(256))[data]
-    width = 1
+    letters = mixed(np.arange(1, 257))[data]
+    piece, width = letters, 1
     while 2 * width <= ANCHOR:
         piece = piece[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + (piece[width:] ^ (piece[width:] >> np.uint64(29)))
         width *= 2
@@ -85,15 +103,16 @@ def anchored_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     least = np.minimum(least[: len(least) - (span - width)], least[span - width :])
     place = (least & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
 
-    text = np.repeat(np.arange(len(texts)), np.maximum(0, sizes - LENGTH + 1))
-    window = np.arange(len(text)) - np.repeat(
-        np.cumsum(np.maximum(0, sizes - LENGTH + 1)) - np.maximum(0, sizes - LENGTH + 1), np.maximum(0, sizes - LENGTH + 1)
-    )
+    windows = np.maximum(0, sizes - LENGTH + 1)
+    text = np.repeat(np.arange(len(texts)), windows)
     if not len(text):
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 5
+    window = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
     anchor = place[starts[text] + window]
     new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])
-    return text[new], window[new], np.diff(np.r_[new, len(text)]), piece[anchor[new]].view(np.int64)
+    text, window, count = text[new], window[new], np.diff(np.r_[new, len(text)])
+    whole = piece_hashes(letters, starts[text] + window, count + LENGTH - 1)
+    return text, window, count, piece[anchor[new]].view(np.int64), whole.view(np.int64)
 
 
 def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -255,40 +274,47 @@ def drop_repeated_strings(
     what is left of it, and never across documents. Null and empty texts have no
     bytes. Rows that repeat both id and text count as one document and keep the
     same bytes; rows without an id are returned whole and never count as earlier
-    text. The columns named in ``carry`` come along in a struct ``carried``; others
+    text. Rows that repeat an id with another text are told apart by a 15-bit digest
+    of the text. The columns named in ``carry`` come along in a struct ``carried``; others
     are ignored. An empty table gives an empty result.
     """
     rows = docs.select(
         F.col(id_col).alias("_id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("_text"),
         *([F.struct(*carry).alias("carried")] if carry else []),
-    ).withColumn("_key", F.xxhash64("_text"))
+    ).withColumn("_key", F.pmod(F.xxhash64("_text"), F.lit(1 << 15)).cast("smallint"))
     id_type = rows.schema["_id"].dataType.simpleString()
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices([t.encode() for t in batch["_text"].to_pylist()]):
-                text, window, count, anchor = anchored_windows(texts)
+                text, window, count, anchor, whole = anchored_windows(texts)
                 row = pa.array(text + first)
                 yield pa.RecordBatch.from_arrays(
                     [batch["_id"].take(row), batch["_key"].take(row), pa.array(window.astype(np.int32)),
-                     pa.array(count.astype(np.int16)), pa.array(anchor)],
-                    ["_id", "_key", "_start", "_windows", "_anchor"],
+                     pa.array(count.astype(np.int16)), pa.array(anchor), pa.array(whole)],
+                    ["_id", "_key", "_start", "_windows", "_anchor", "_piece"],
                 )
 
-    occurrences = Window.partitionBy("_anchor")
+    occurrences, copies = Window.partitionBy("_anchor"), Window.partitionBy("_anchor", "_piece")
+    place = F.struct("_id", "_start")
     repeated = staged(
         rows.filter(F.col("_id").isNotNull() & (F.octet_length("_text") >= LENGTH))
-        .mapInArrow(anchored, f"_id {id_type}, _key bigint, _start int, _windows smallint, _anchor bigint")
-        .withColumn("_times", F.count("*").over(occurrences))
-        .filter("_times > 1"),
+        .mapInArrow(
+            anchored, f"_id {id_type}, _key smallint, _start int, _windows smallint, _anchor bigint, _piece bigint"
+        )
+        .withColumn("_copy", place > F.min(place).over(copies))
+        .withColumn("_times", F.count_if(~F.col("_copy")).over(occurrences))
+        .filter("_copy OR _times > 1")
+        .select("_id", "_key", "_start", "_windows", "_copy", F.when(~F.col("_copy"), F.col("_anchor")).alias("_anchor"), "_times"),
         "repeated-anchors",
     )
-    size = repeated.agg(F.coalesce(F.sum(F.col("_windows") + LENGTH), F.lit(0))).first()[0]
+    pieces, whole_copies = repeated.filter("NOT _copy"), repeated.filter("_copy")
+    size = pieces.agg(F.coalesce(F.sum(F.col("_windows") + LENGTH), F.lit(0))).first()[0]
     parts = F.floor(F.col("_times") / SHARD_OCCURRENCES) + 1
     part = F.pmod(F.xxhash64("_id"), parts)
     places = (
-        repeated.withColumn("_shard", F.pmod(F.xxhash64("_anchor", part), F.lit(size // SHARD_BYTES + 1)))
+        pieces.withColumn("_shard", F.pmod(F.xxhash64("_anchor", part), F.lit(size // SHARD_BYTES + 1)))
         .groupBy("_id", "_key")
         .agg(F.collect_list(F.struct("_start", "_windows", "_shard", (parts > 1).alias("_spread"))).alias("_places"))
     )
@@ -296,8 +322,10 @@ def drop_repeated_strings(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The text around each repeated anchor."""
         for batch in batches:
-            for i, text in enumerate(batch["_text"]):
-                text, found = text.as_py().encode(), batch["_places"][i].values
+            for i, found in enumerate(batch["_places"]):
+                if not found.is_valid:
+                    continue
+                text, found = batch["_text"][i].as_py().encode(), found.values
                 start, count = found.field("_start").to_numpy(), found.field("_windows").to_numpy()
                 texts = [text[a : a + n + LENGTH - 1] for a, n in zip(start.tolist(), count.tolist())]
                 row = pa.array(np.full(len(texts), i))
@@ -334,17 +362,18 @@ def drop_repeated_strings(
         )
         return strings.filter(pa.array(keep)).select(["_id", "_key", "_start", "_windows"])
 
-    run = f"_id {id_type}, _key bigint, _start int, _windows int"
+    run = f"_id {id_type}, _key smallint, _start int, _windows int"
     merge_tasks = size // (8 * SHARD_BYTES) + 1
     removed = (
-        rows.join(places, ["_id", "_key"])  # with all columns, so that the join below can use the same shuffle
+        rows.join(places, ["_id", "_key"], "left")  # the same as below, so that the texts are shuffled once
         .mapInArrow(
-            cut, f"_id {id_type}, _key bigint, _start int, _shard bigint, _spread boolean, _piece binary"
+            cut, f"_id {id_type}, _key smallint, _start int, _shard bigint, _spread boolean, _piece binary"
         )
         .groupBy("_shard")
         .applyInArrow(sorted_shard, f"{run}, _string binary")
         .groupBy(F.pmod(F.xxhash64(F.coalesce(F.xxhash64("_string"), F.xxhash64("_id"))), F.lit(merge_tasks)))
         .applyInArrow(merged, run)
+        .union(whole_copies.select("_id", "_key", "_start", F.col("_windows").cast("int")))
         .groupBy("_id", "_key")
         .agg(F.collect_list(F.struct("_start", "_windows")).alias("_runs"))
     )
@@ -356,8 +385,8 @@ def drop_repeated_strings(
                 text, found = text.as_py().encode(), batch["_runs"][i].values
                 rest, removed_runs = text, 0
                 if found is not None:
-                    start = found.field("_start").to_numpy()
-                    stop = start + found.field("_windows").to_numpy() + LENGTH - 1
+                    start = np.minimum(found.field("_start").to_numpy(), len(text))
+                    stop = np.minimum(start + found.field("_windows").to_numpy() + LENGTH - 1, len(text))
                     edge = np.bincount(start, minlength=len(text) + 1) - np.bincount(stop, minlength=len(text) + 1)
                     covered = np.cumsum(edge)[:-1] > 0
                     rest = np.frombuffer(text, dtype=np.uint8)[~covered].tobytes()
