@@ -16,7 +16,7 @@ def test_matches_a_full_scan(spark, monkeypatch):
     vectors = rng.normal(size=(700, 6)).astype(np.float32)
     vectors[100:300] = vectors[0]  # very many ties
     rows = [(i, v.tolist(), 1, "x") for i, v in enumerate(vectors)]
-    bad = [(1000, None, 1, "x"), (1010, [1.0, None, 1, 1, 1, 1], 1, "x"), (1020, [float("nan")] * 6, 1, "x"),
+    bad = [(1000, None, 1, "x"), (1010, [1.0, None, 1.0, 1.0, 1.0, 1.0], 1, "x"), (1020, [float("nan")] * 6, 1, "x"),
            (1030, [float("inf")] * 6, 1, "x"), (None, [1.0] * 6, 1, "x")]
     found = top_k_inner_product(spark.createDataFrame(rows + bad, VECTORS), F.col("vec_id") % 10 == 0, k=7)
     whole = np.floor(vectors.astype(np.float64) * 64).astype(np.int64)

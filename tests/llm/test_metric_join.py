@@ -31,7 +31,7 @@ def test_matches_all_pairs(spark, monkeypatch):
     ids = list(range(500))
     rows = [(i, v.tolist(), int(n), "x") for i, v, n in zip(ids, vectors, labels)]
     alone = [(900, None, 1, "x"), (901, [0.0] * 5, 1, "x"), (902, vectors[3].tolist(), None, "x"),
-             (903, [float("nan")] * 5, 1, "x"), (904, [], 1, "x"), (905, [1.0, None, 0, 0, 0], 1, "x")]
+             (903, [float("nan")] * 5, 1, "x"), (904, [], 1, "x"), (905, [1.0, None, 0.0, 0.0, 0.0], 1, "x")]
     found = {tuple(r) for r in near_vectors(spark.createDataFrame(rows + alone, VECTORS)).collect()}
     want = expected(ids, vectors.astype(np.float64), labels, 0.93)
     assert found == want | {(i, 0, i, True) for i in range(900, 906)}
