@@ -21,8 +21,6 @@ QUOTE_LINE_PATTERN = r"^\d{4}-\d{2}-\d{2}T.*,(\d+(\.\d+)?,){6}.+$"
 # each line (about four times faster on the feed's long lines).
 QUOTE_LINE_PATTERN_EVAL = QUOTE_LINE_PATTERN.replace("T.*,", "T.*?,", 1)
 
-# A measure field: ASCII digits with an optional fraction; no sign, no exponent.
-PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 # Fields 1-6 of a line are all plain decimals (field 0 is the date).
 PLAIN_MEASURES_PATTERN = r"^[^,]*,(?:[0-9]+(?:\.[0-9]+)?,){5}[0-9]+(?:\.[0-9]+)?(?:,|$)"
 
@@ -36,9 +34,26 @@ ORIGIN_SHIFT_DAYS = 3653
 # Name given to a symbol whose listed name is null or empty.
 NAME_FALLBACK = "Not Found"
 
-# Exact type used to sum prices and volumes: order-independent and wide
-# enough for a long history of a heavily traded symbol.
+# Exact type used to sum prices and volumes, so that sums don't depend on row
+# order. Values from LARGE_VALUE on would not fit it and are summed as doubles.
 EXACT_SUM_TYPE = "decimal(38,12)"
+LARGE_VALUE = 1e15
+
+
+def exact_part(value: Column) -> Column:
+    """A value in the exact type, or null if it is too large for it."""
+    return F.when(value < F.lit(LARGE_VALUE), value).cast(EXACT_SUM_TYPE)
+
+
+def large_part(value: Column) -> Column:
+    """A value that is too large for the exact type, else null."""
+    return F.when(value >= F.lit(LARGE_VALUE), value)
+
+
+def total(exact: Column, large: Column) -> Column:
+    """The sum of both parts as a double; null if there are no values."""
+    both = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(large, F.lit(0.0))
+    return F.when(exact.isNotNull() | large.isNotNull(), both)
 
 
 def trade_date(line: Column) -> Column:
@@ -56,20 +71,6 @@ def event_day(date: Column) -> Column:
     return (F.unix_date(date).cast("bigint") + F.lit(ORIGIN_SHIFT_DAYS)).cast("bigint")
 
 
-def event_time(date: Column) -> Column:
-    """Event time as a timestamp counted from the shifted origin.
-
-    1960-01-01 maps to the Unix epoch, so watermarks (which start at the
-    epoch) never treat post-origin quotes as late. Zone independent.
-    """
-    return F.timestamp_seconds(event_day(date) * F.lit(86400))
-
-
-def date_from_event_day(day: Column) -> Column:
-    """Inverse of :func:`event_day`."""
-    return F.date_from_unix_date((day - F.lit(ORIGIN_SHIFT_DAYS)).cast("int"))
-
-
 def swing_ratio(low: Column, high: Column) -> Column:
     """(high - low) / high; null when high is 0, so it never passes a threshold."""
     return F.try_divide(high - low, high)
@@ -90,16 +91,6 @@ def month_text(date: Column) -> Column:
     return F.lpad(F.month(date).cast("string"), 2, "0")
 
 
-def month_bucket(date: Column) -> Column:
-    """The month of a date as 'yyyy-MM' text."""
-    return F.concat(year_text(date), F.lit("-"), month_text(date))
-
-
 def document_key(*parts: Column) -> Column:
     """Document key: the parts joined with ';' (never split again)."""
     return F.concat_ws(";", *parts)
-
-
-def exact_sum(value: Column) -> Column:
-    """Sum a double through an exact decimal, returned as double."""
-    return F.sum(value.cast(EXACT_SUM_TYPE)).cast("double")

@@ -2,7 +2,8 @@
 
 close_avg is the unweighted mean of close; low/high are the extremes and
 volume_sum the total volume. Sums go through an exact decimal so the
-result does not depend on row order or partitioning. Every row counts:
+result does not depend on row order or partitioning; values too large for
+it are summed beside it as doubles. Every row counts:
 repeated lines and intraday snapshots all add to the month.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.expressions import EXACT_SUM_TYPE, month_text, year_text
+from tickflow.functions.expressions import exact_part, large_part, month_text, total, year_text
 from tickflow.operators.scans import Measure, running_aggregates
 
 MONTH_KEY = ["year", "month", "stock", "stock_name"]
@@ -34,11 +35,13 @@ def month_accumulators(enriched: DataFrame) -> DataFrame:
         with_month(enriched)
         .groupBy(*MONTH_KEY)
         .agg(
-            F.sum(F.col("close").cast(EXACT_SUM_TYPE)).alias("close_sum"),
+            F.sum(exact_part(F.col("close"))).alias("close_sum"),
+            F.sum(large_part(F.col("close"))).alias("close_large"),
             F.count(F.lit(1)).alias("quotes"),
             F.min("low").alias("low"),
             F.max("high").alias("high"),
-            F.sum(F.col("volume").cast(EXACT_SUM_TYPE)).alias("volume_sum"),
+            F.sum(exact_part(F.col("volume"))).alias("volume_sum"),
+            F.sum(large_part(F.col("volume"))).alias("volume_large"),
         )
     )
 
@@ -50,10 +53,12 @@ def merge_month_accumulators(a: DataFrame, b: DataFrame) -> DataFrame:
         .groupBy(*MONTH_KEY)
         .agg(
             F.sum("close_sum").alias("close_sum"),
+            F.sum("close_large").alias("close_large"),
             F.sum("quotes").alias("quotes"),
             F.min("low").alias("low"),
             F.max("high").alias("high"),
             F.sum("volume_sum").alias("volume_sum"),
+            F.sum("volume_large").alias("volume_large"),
         )
     )
 
@@ -62,10 +67,10 @@ def finish_months(acc: DataFrame) -> DataFrame:
     """Accumulators to the published monthly columns."""
     return acc.select(
         *MONTH_KEY,
-        (F.col("close_sum").cast("double") / F.col("quotes")).alias("close_avg"),
+        (total(F.col("close_sum"), F.col("close_large")) / F.col("quotes")).alias("close_avg"),
         "low",
         "high",
-        F.col("volume_sum").cast("double").alias("volume_sum"),
+        total(F.col("volume_sum"), F.col("volume_large")).alias("volume_sum"),
     )
 
 
@@ -78,8 +83,10 @@ def monthly_update_log(enriched: DataFrame, width: int) -> DataFrame:
     """Each quote's group values over the group's quotes up to it, in seq order."""
     staged = with_month(enriched).select(
         "seq", *MONTH_KEY,
-        F.col("close").cast(EXACT_SUM_TYPE).alias("_close"),
-        F.col("volume").cast(EXACT_SUM_TYPE).alias("_volume"),
+        exact_part(F.col("close")).alias("_close"),
+        large_part(F.col("close")).alias("_close_large"),
+        exact_part(F.col("volume")).alias("_volume"),
+        large_part(F.col("volume")).alias("_volume_large"),
         "low", "high",
     )
     running = running_aggregates(
@@ -89,18 +96,20 @@ def monthly_update_log(enriched: DataFrame, width: int) -> DataFrame:
         buckets=[F.floor(F.col("seq") / F.lit(width))],
         measures=[
             Measure("r_close", "sum", "_close"),
+            Measure("r_close_large", "sum", "_close_large"),
             Measure("r_quotes", "count"),
             Measure("r_low", "min", "low"),
             Measure("r_high", "max", "high"),
             Measure("r_volume", "sum", "_volume"),
+            Measure("r_volume_large", "sum", "_volume_large"),
         ],
     )
     return running.select(
         "seq", *MONTH_KEY,
-        (F.col("r_close").cast("double") / F.col("r_quotes")).alias("close_avg"),
+        (total(F.col("r_close"), F.col("r_close_large")) / F.col("r_quotes")).alias("close_avg"),
         F.col("r_low").alias("low"),
         F.col("r_high").alias("high"),
-        F.col("r_volume").cast("double").alias("volume_sum"),
+        total(F.col("r_volume"), F.col("r_volume_large")).alias("volume_sum"),
     )
 
 
@@ -112,21 +121,18 @@ def latest_months(view: DataFrame, n: int = 5) -> DataFrame:
 
 
 def monthly_close_change(monthly: DataFrame) -> DataFrame:
-    """Month-over-month change of each company's average close.
+    """Change of each company's average close against the calendar month before.
 
-    Per (stock, stock_name), each month is compared with the previous month
-    that has quotes: prev_close_avg and change = close_avg / prev - 1 (null
-    for the first month, or when the previous average is 0). The window runs
-    over monthly rows, one per month a company traded, so its size is
-    bounded by the calendar, not by trading volume.
+    Companies are told apart by symbol, so a rename does not start a new
+    history; a month with several names counts by the mean of their averages.
+    prev_close_avg and change = close_avg / prev - 1 are null when the month
+    before has no quotes, and change also when its average is 0. The window runs
+    over monthly rows, so the calendar bounds its size.
     """
-    by_company = Window.partitionBy("stock", "stock_name").orderBy("year", "month")
-    prev = F.lag("close_avg").over(by_company)
-    staged = monthly.select(
-        "year", "month", "stock", "stock_name", "close_avg", prev.alias("prev_close_avg"),
-        F.lag(F.concat("year", F.lit("-"), "month")).over(by_company).alias("prev_month"),
-    )
-    return staged.select(
-        *MONTH_KEY, "close_avg", "prev_month", "prev_close_avg",
-        (F.try_divide(F.col("close_avg"), F.col("prev_close_avg")) - F.lit(1.0)).alias("change"),
+    month_number = F.col("year").cast("int") * 12 + F.col("month").cast("int")
+    month_before = Window.partitionBy("stock").orderBy("_month").rangeBetween(-1, -1)
+    compared = monthly.withColumn("_month", month_number).withColumn(
+        "prev_close_avg", F.avg("close_avg").over(month_before)
     )
+    change = F.try_divide(F.col("close_avg"), F.col("prev_close_avg")) - F.lit(1.0)
+    return compared.select(*MONTH_KEY, "close_avg", "prev_close_avg", change.alias("change"))

@@ -12,6 +12,9 @@ into one task. Instead the scan runs in two levels:
    block); a window over it gives the total of all earlier blocks, which
    is joined back and combined with the in-block value.
 
+The rows with their in-block values are written to the shared working folder
+before step 2, so the input is read and shuffled once.
+
 The result equals a single running window over the whole group.
 """
 
@@ -22,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.session import stage
+
 # Rows aimed at per block; a block is sorted inside one task.
 DEFAULT_BLOCK_ROWS = 1_000_000
 
@@ -100,8 +105,8 @@ def running_aggregates(
     """Add one column per measure holding its running value in ``order``.
 
     ``buckets`` are expressions that never decrease along ``order`` inside a
-    group (for example ``seq div width``). Rows with equal order values
-    must not exist within a group. With ``exclusive`` the value covers the
+    group (for example ``seq div width``). Group columns must not be null, and
+    rows with equal order values must not exist within a group. With ``exclusive`` the value covers the
     rows strictly before each row (null, or 0 for counts, on the first).
     """
     bucket_names = [f"_b{i}" for i in range(len(buckets))]
@@ -116,12 +121,14 @@ def running_aggregates(
     def source(m: Measure) -> Column:
         return F.col(m.source) if m.source else F.lit(1)
 
-    local = staged.select(
-        "*",
-        *[_RUNNING[m.kind](source(m)).over(in_block).alias(f"_l_{m.name}") for m in measures],
+    # Written once: the totals and the final join both read these rows, and the input is computed once.
+    local = stage(
+        staged.select(
+            "*",
+            *[_RUNNING[m.kind](source(m)).over(in_block).alias(f"_l_{m.name}") for m in measures],
+        ),
+        "running-blocks",
     )
-
-    # Block totals from the same partitioning as the in-block window: no new shuffle.
     totals = local.groupBy(*group, *bucket_names).agg(
         *[_BLOCK_TOTAL[m.kind](source(m)).alias(f"_t_{m.name}") for m in measures]
     )
@@ -136,21 +143,7 @@ def running_aggregates(
         *group, *bucket_names,
         *[_COMBINE_TOTALS[m.kind](f"_t_{m.name}").over(earlier).alias(f"_p_{m.name}") for m in measures],
     )
-    keys = [*group, *bucket_names]
-    prior = prior.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        *[f"_p_{m.name}" for m in measures],
-    )
-    if not group:
-        # One row per block: bounded by rows / block size.
-        prior = F.broadcast(prior)
-    # Null-safe keys keep the optimizer from adding not-null filters to one
-    # side only, so both uses of ``local`` stay identical and share one
-    # exchange instead of computing the input twice.
-    on = F.lit(True)
-    for i, k in enumerate(keys):
-        on = on & F.col(k).eqNullSafe(F.col(f"_k{i}"))
-    joined = local.join(prior, on, "left")
+    joined = local.join(prior, [*group, *bucket_names], "left")
     result = joined.select(
         *df.columns,
         *[_combine(m.kind, F.col(f"_l_{m.name}"), F.col(f"_p_{m.name}")).alias(m.name) for m in measures],

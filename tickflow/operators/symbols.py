@@ -16,13 +16,14 @@ from tickflow.operators.latest import latest_by_key
 from tickflow.operators.quotes import data_lines
 
 # One CSV field: a quoted field (commas allowed, "" for a quote) or a run of
-# non-comma characters.
-CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,]*)'
+# non-comma characters. The possessive repeats keep the stack flat however
+# long the field is.
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,]*)'
 # Fields 0-2 of a CSV record: group 1 is the symbol, group 2 the name (which
 # may be absent); each field must end at a comma or at the end of the line.
 SYMBOL_FIELDS_PATTERN = rf"^{CSV_FIELD},({CSV_FIELD})(?:,|$)"
 NAME_FIELD_PATTERN = rf"^{CSV_FIELD},{CSV_FIELD},({CSV_FIELD})(?:,|$)"
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"$'
+QUOTED_FIELD_PATTERN = r'^"(?:[^"]++|"")*+"$'
 
 
 def unquote_field(field: Column) -> Column:

@@ -282,14 +282,15 @@ def anomaly_parameter_sweep(
         )
         for p in percent_grid
     ])
-    out = per_days.select("days", "windows", F.explode(rows).alias("_r"))
-    return out.select(
-        F.col("days").cast("int").alias("days"),
-        F.col("_r.percent").cast("int").alias("percent"),
-        "windows",
-        F.col("_r.anomalies").cast("bigint").alias("anomalies"),
-        F.col("_r.stocks").cast("bigint").alias("stocks"),
+    found = per_days.select("days", "windows", F.explode(rows).alias("_r")).select(
+        "days", "_r.percent", "windows", "_r.anomalies", "_r.stocks"
     )
+    grid = enriched.sparkSession.createDataFrame(
+        [(d, p) for d in days_grid for p in percent_grid], "days INT, percent INT"
+    )
+    # A window length without any window has its rows too.
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("windows", "anomalies", "stocks")]
+    return grid.join(found, ["days", "percent"], "left").select("days", "percent", *counts)
 
 
 def swing_ratio_quantiles(

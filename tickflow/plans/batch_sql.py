@@ -350,12 +350,13 @@ FROM on_time_anomalies
 """
 
 MONTHLY_CLOSE_CHANGE_SQL = FEED_STEPS_SQL + """
-SELECT year, month, stock, stock_name, close_avg, prev_month, prev_close_avg,
-    CASE WHEN prev_close_avg IS NULL OR prev_close_avg = 0 THEN NULL
-         ELSE close_avg / prev_close_avg - 1 END AS change
+SELECT year, month, stock, stock_name, close_avg, prev_close_avg,
+    CASE WHEN prev_close_avg = 0 THEN NULL ELSE close_avg / prev_close_avg - 1 END AS change
 FROM (
-    SELECT *, lag(close_avg) OVER w AS prev_close_avg, lag(year || '-' || month) OVER w AS prev_month
+    SELECT *, avg(close_avg) OVER (
+        PARTITION BY stock ORDER BY CAST(year AS INT) * 12 + CAST(month AS INT)
+        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
+    ) AS prev_close_avg
     FROM (""" + _MONTHLY.format(source="enriched_as_of") + """)
-    WINDOW w AS (PARTITION BY stock, stock_name ORDER BY year, month)
 )
 """

@@ -22,20 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's cores.
-
-    A feed stored as a few large, unsplittable files (one Parquet row group)
-    would otherwise run all per-line parsing in a handful of tasks. A large
-    input already has many partitions and is returned unchanged, so no
-    shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, QUOTE_LINES)
 
