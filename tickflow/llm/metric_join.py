@@ -80,8 +80,9 @@ def near_vectors(
         usable.groupBy("_group", "_v").agg(F.min("_id").alias("_rep"), F.count("*").alias("_copies")),
         "distinct-vectors",
     )
-    total = distinct.count()
-    wanted = min(MAX_PIVOTS, total // CELL_ROWS + 1)
+    # Groups are compared on their own, so the largest one sets how many cells are worth their replicas.
+    largest = distinct.groupBy("_group").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    wanted = min(MAX_PIVOTS, largest // CELL_ROWS + 1)
     sample = distinct.orderBy(F.xxhash64("_v")).select("_v").limit(wanted).collect()
     pivots: dict[int, np.ndarray] = {}
     for size in {len(r["_v"]) for r in sample}:
