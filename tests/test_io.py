@@ -61,7 +61,7 @@ def test_read_lines_does_not_depend_on_splits(spark):
 
 def test_feed_records_positions_follow_file_order(spark, sf001):
     lines = tables.symbol_lines(spark, sf001)
-    recs = topics.feed_records(lines, topics.SYMBOL_TOPIC).drop("src_file").collect()
+    recs = topics.feed_records(lines, topics.SYMBOL_TOPIC).drop("src_file", "seq").collect()
     want = sorted((r.src_file, r.line_no, r.line) for r in lines.collect() if r.line_no > 1)
     got = sorted((r.position, r.value) for r in recs)
     assert [p for p, _ in got] == list(range(len(want)))
@@ -176,3 +176,26 @@ def test_document_index_from_update_log(spark, sf0001):
         assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(got[k], v)), k
     keys = {r.doc_key for r in view.collect()}
     assert all(k.count(";") >= 2 for k in keys)
+
+
+def test_lines_and_paths_are_kept_exactly(spark, tmp_path):
+    folder = tmp_path / "año 1+2"
+    folder.mkdir()
+    (folder / "q é%20.csv").write_bytes("head\nx\ry\nz\r\n\n".encode())
+    rows = {tuple(r) for r in files.read_lines(spark, str(tmp_path)).collect()}
+    name = "año 1+2/q é%20.csv"
+    assert rows == {(name, 2, "x\ry"), (name, 3, "z\r"), (name, 4, "")}
+
+
+def test_reads_open_no_folder_below_the_snapshot(spark, tmp_path, monkeypatch):
+    from tickflow.sources import storage
+
+    index = storage.KeyedIndex(spark, str(tmp_path), ["k"], "k INT, v INT")
+    for batch in range(4):
+        index.upsert(spark.createDataFrame([(1, batch), (batch, batch)], "k INT, v INT"), batch, order="v")
+    index.compact(2)
+    opened = []
+    check = storage.complete_attempts
+    monkeypatch.setattr(storage, "complete_attempts", lambda s, path: opened.append(path) or check(s, path))
+    assert {tuple(r) for r in index.current().collect()} == {(0, 0), (1, 3), (2, 2), (3, 3)}
+    assert not [p for p in opened if "batch_id=" in p and int(p[-12:]) <= 2]

@@ -106,6 +106,7 @@ def _records(spark, feeds):
             F.col("seq").alias("offset"),
             F.col("arrived_at").cast("timestamp").alias("timestamp"),
             F.lit(0).alias("timestampType"),
+            topics.position_headers(),
         )
 
     return shaped(feeds.quote_lines, topics.QUOTE_TOPIC).unionByName(
@@ -113,35 +114,17 @@ def _records(spark, feeds):
     )
 
 
-def test_topic_batches_continue_arrival_positions(spark, sf0001):
-    from tickflow.operators import quotes as qu
-    from tickflow.operators import symbols as sy
+def test_cutting_a_topic_backlog_loses_no_quotes(spark, sf0001):
     from tickflow.sources import topics
 
     feeds = Feeds(spark, sf0001)
     records = _records(spark, feeds)
-    # Reference: the whole topic history numbered at once, then the batch definitions.
-    whole = topics.feed_from_records(records, 0)
-    seqs = [r.seq for r in whole.select("seq").collect()]
-    assert sorted(seqs) == list(range(1, len(seqs) + 1))
-    quotes = qu.valid_quotes(whole.filter("feed = 'quotes'"))
-    symbols = sy.parse_symbol_lines(whole.filter("feed = 'symbols'"))
-    want_df = mo.monthly_summary(en.enrich_as_of_arrival(quotes, symbols))
-
+    quotes = records.filter(F.col("topic") == topics.QUOTE_TOPIC)
+    symbols = records.filter(F.col("topic") == topics.SYMBOL_TOPIC)
     job = LiveJob(spark, os.path.join(tempfile.mkdtemp(prefix="topics-"), "state"))
-    cuts = records.agg(
-        F.percentile_approx(F.unix_micros("timestamp"), [0.3, 0.7], 10000)
-    ).first()[0]
-    bounds = [None, *cuts, None]
-    for i in range(3):
-        part = records
-        if bounds[i] is not None:
-            part = part.filter(F.unix_micros("timestamp") > bounds[i])
-        if bounds[i + 1] is not None:
-            part = part.filter(F.unix_micros("timestamp") <= bounds[i + 1])
-        job.process_topic_batch(part, i)
-    got_df = job.monthly()
-    assert_same_rows(
-        [tuple(r) for r in got_df.collect()], [tuple(r) for r in want_df.collect()],
-        got_df.columns, mo.MONTH_KEY,
-    )
+    # Every batch holds lines from the whole history, in another order.
+    for i in range(2):
+        part = quotes.filter(F.pmod(F.xxhash64("offset"), F.lit(2)) == i).orderBy(F.xxhash64("offset"))
+        job.process_topic_batch(part, symbols.orderBy(F.desc("offset")), i)
+    want = sorted(tuple(r) for r in feeds.enriched_as_of.select(*en.ENRICHED_COLUMNS).collect())
+    assert sorted(tuple(r) for r in job.enriched().collect()) == want

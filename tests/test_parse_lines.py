@@ -9,8 +9,9 @@ import csv
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import QUOTE_HEADER, line_rows, lines_df
+from tests.helpers import QUOTE_HEADER, SYMBOL_HEADER, line_rows, lines_df
 from tickflow.operators import quotes as qu
 from tickflow.operators import symbols as sy
 from tickflow.sources import tables
@@ -127,3 +128,21 @@ def test_symbol_quoting_cases(spark):
     names = {r.stock: r.stock_name for r in sy.latest_names(sy.parse_symbol_lines(df)).collect()}
     assert names["DDD"] == "Not Found" and names["EEE"] == "Not Found"
     assert names["CCC"] == " Gamma Padded "
+
+
+def test_long_quoted_names(spark):
+    names = ["n" * 100_000, '""' * 50_000]
+    rows = line_rows([f'f,S{i},"{n}",X' for i, n in enumerate(names)], header=SYMBOL_HEADER)
+    found = {r.stock: r.stock_name for r in sy.parse_symbol_lines(lines_df(spark, rows)).collect()}
+    assert found == {"S0": names[0], "S1": '"' * 50_000}
+
+
+def test_a_volume_beyond_the_exact_sums(spark):
+    from tickflow.operators import monthly as mo
+
+    large = "1" + "0" * 27
+    lines = [f"2020-01-0{d}T,1,2,1,1,1,{v},AB" for d, v in ((1, "5"), (2, large), (3, "7"))]
+    quotes = qu.valid_quotes(lines_df(spark, line_rows(lines, header=QUOTE_HEADER))).withColumn("stock_name", F.lit("A"))
+    assert [r.volume_sum for r in mo.monthly_summary(quotes).collect()] == [float(large) + 12]
+    log = {r.seq: r.volume_sum for r in mo.monthly_update_log(quotes, 10).collect()}
+    assert sorted(log.values()) == [5.0, float(large) + 5, float(large) + 12]

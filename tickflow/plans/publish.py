@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import documents as do
 from tickflow.operators import quotes as qu
 from tickflow.operators import symbols as sy
+from tickflow.operators.scans import Measure, running_aggregates
 from tickflow.plans import batch
 from tickflow.plans.batch import DAYS, PERCENT, Feeds
-from tickflow.session import checkpoint_root
+from tickflow.session import checkpoint_root, stage
 from tickflow.sources import topics
 from tickflow.sources.storage import VersionedTable, qualified
 
@@ -144,20 +145,24 @@ def publish_feed_records(
     return records.select("topic", "position", "value")
 
 
+def _ranked(files: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add each file's 1-based rank within its feed, counted over ranges of ``order``."""
+    ranges = files.repartitionByRange("feed", *order).withColumn("_range", F.spark_partition_id())
+    ranked = running_aggregates(
+        stage(ranges, "file-ranges"), ["feed"], order, [F.col("_range")], [Measure(name, "count")]
+    )
+    return ranked.drop("_range")
+
+
 def feed_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: its rank by path and by modification time.
 
     A modification-time file stream picks files up in ``stream_rank``
     order; ``out_of_order`` flags files it would take out of path order.
     """
-    files = Feeds(spark, data_dir).feed_files
-    by_path = Window.partitionBy("feed").orderBy("src_file")
-    by_time = Window.partitionBy("feed").orderBy("modified_at", "src_file")
-    ranked = files.select(
-        "src_file", "feed", "modified_at",
-        F.row_number().over(by_path).cast("bigint").alias("path_rank"),
-        F.row_number().over(by_time).cast("bigint").alias("stream_rank"),
-    )
+    files = Feeds(spark, data_dir).feed_files.select("src_file", "feed", "modified_at")
+    by_path = _ranked(files, ["src_file"], "path_rank")
+    ranked = _ranked(by_path, ["modified_at", "src_file"], "stream_rank")
     return ranked.withColumn("out_of_order", F.col("path_rank") != F.col("stream_rank"))
 
 

@@ -136,13 +136,11 @@ class KeyedIndex:
     def has_batch(self, batch_id: int) -> bool:
         return bool(complete_attempts(self.spark, self.batch_folder(batch_id)))
 
-    def batch_ids(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            m = re.fullmatch(r"batch_id=(\d+)", name)
-            if m and complete_attempts(self.spark, f"{self.root}/{name}"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+    def batch_ids(self, after: int = -1) -> list[int]:
+        """Complete batches with an id above ``after``; the folders of others aren't opened."""
+        named = (re.fullmatch(r"batch_id=(\d+)", n) for n in list_dirs(self.spark, self.root))
+        ids = sorted(int(m.group(1)) for m in named if m and int(m.group(1)) > after)
+        return [i for i in ids if self.has_batch(i)]
 
     def upsert(self, versions: DataFrame, batch_id: int, order: str | None = None) -> None:
         """Write a batch's versions once; with ``order``, keep the newest per key."""
@@ -182,8 +180,8 @@ class KeyedIndex:
         base = snapshots[-1] if snapshots else None
         paths = [
             complete_attempts(self.spark, self.batch_folder(b))[0]
-            for b in self.batch_ids()
-            if (before is None or b < before) and (base is None or b > base)
+            for b in self.batch_ids(-1 if base is None else base)
+            if before is None or b < before
         ]
         if base is not None:
             paths.insert(0, complete_attempts(self.spark, self.snapshot_folder(base))[0])
