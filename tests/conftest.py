@@ -64,7 +64,7 @@ def duck(data_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("quote_lines", "symbol_lines", "feed_files"):
+    for name in ("quote_lines", "symbol_lines", "feed_files", "live_batches"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -37,6 +37,8 @@ CASES = [
     ("late_quote_report", batch_sql.LATE_QUOTE_REPORT_SQL, ["seq"]),
     ("anomaly_update_log", batch_sql.ANOMALY_UPDATE_LOG_SQL, ["seq", "start_date"]),
     ("anomaly_first_alert", batch_sql.ANOMALY_FIRST_ALERT_SQL, ["stock", "stock_name", "start_date"]),
+    ("quote_history_gaps", batch_sql.QUOTE_HISTORY_GAPS_SQL, ["stock", "first_missing"]),
+    ("anomaly_alert_latency", batch_sql.ANOMALY_ALERT_LATENCY_SQL, ["stock", "stock_name", "start_date"]),
     ("latest_anomalies", batch_sql.LATEST_ANOMALIES_SQL, ["stock", "stock_name", "start_date"]),
     ("latest_anomaly_per_stock", batch_sql.LATEST_ANOMALY_PER_STOCK_SQL, ["stock"]),
     ("anomaly_episodes", batch_sql.ANOMALY_EPISODES_SQL, ["stock", "stock_name", "first_start"]),

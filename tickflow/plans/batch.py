@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import enrich as en
+from tickflow.operators import monitoring
 from tickflow.operators import monthly as mo
 from tickflow.operators import quotes as qu
 from tickflow.operators import symbols as sy
@@ -281,3 +282,18 @@ def anomaly_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def swing_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the 3-day swing ratio."""
     return wi.swing_ratio_quantiles(wi.hopping_range(Feeds(spark, data_dir).enriched, DAYS))
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def quote_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of trading days missing from each company's quote history."""
+    return monitoring.quote_history_gaps(Feeds(spark, data_dir).enriched)
+
+
+def anomaly_alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert, the time from its quote's arrival to its publication."""
+    return monitoring.anomaly_alert_latency(
+        anomaly_first_alert(spark, data_dir), tables.live_batches(spark, data_dir)
+    )

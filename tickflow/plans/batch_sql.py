@@ -360,3 +360,37 @@ FROM (
     FROM (""" + _MONTHLY.format(source="enriched_as_of") + """)
 )
 """
+
+QUOTE_HISTORY_GAPS_SQL = FEED_STEPS_SQL + """
+, trading_days AS (SELECT DISTINCT date FROM enriched),
+spans AS (
+    SELECT stock, any_value(stock_name) AS stock_name, min(date) AS lo, max(date) AS hi FROM enriched GROUP BY stock
+),
+listed AS (
+    SELECT s.stock, s.stock_name, t.date, q.date IS NULL AS missing
+    FROM spans s JOIN trading_days t ON t.date BETWEEN s.lo AND s.hi
+    LEFT JOIN (SELECT DISTINCT stock, date FROM enriched) q ON q.stock = s.stock AND q.date = t.date
+),
+runs AS (
+    SELECT *, count(*) FILTER (NOT missing) OVER (PARTITION BY stock ORDER BY date) AS run FROM listed
+)
+SELECT stock, any_value(stock_name) AS stock_name, min(date) AS first_missing, max(date) AS last_missing,
+    count(*) AS missing_days
+FROM runs WHERE missing GROUP BY stock, run
+"""
+
+ANOMALY_ALERT_LATENCY_SQL = FEED_STEPS_SQL + """
+, alerts AS (
+    SELECT l.stock, l.stock_name, l.start_date, min(l.seq) AS first_seq, arg_min(l.arrived_at, l.seq) AS first_arrived_at
+    FROM update_log l JOIN on_time_anomalies a USING (stock, stock_name, start_date) GROUP BY ALL
+),
+published AS (
+    SELECT a.*, b.batch_id, b.published_at,
+        row_number() OVER (PARTITION BY a.stock, a.stock_name, a.start_date ORDER BY b.published_at NULLS LAST, b.batch_id) AS n
+    FROM alerts a LEFT JOIN live_batches b
+        ON a.first_seq BETWEEN b.from_seq AND b.to_seq AND b.published_at IS NOT NULL
+)
+SELECT stock, stock_name, start_date, first_seq, first_arrived_at, batch_id, published_at,
+    (epoch_us(published_at) - epoch_us(first_arrived_at)) / 1e6 AS latency_seconds
+FROM published WHERE n = 1
+"""

@@ -3,7 +3,9 @@
 ``quote_lines`` and ``symbol_lines`` hold one row per delivered line:
 ``seq`` (arrival position, unique across both feeds), ``src_file``,
 ``line_no`` (1-based, line 1 is the header), ``line`` and ``arrived_at``.
-``feed_files`` lists every file with its feed and modification time.
+``feed_files`` lists every file with its feed and modification time,
+``live_batches`` the micro-batches of a live run with the range of quote
+lines each read (``from_seq`` to ``to_seq``) and when it was published.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 QUOTE_LINES = "quote_lines"
 SYMBOL_LINES = "symbol_lines"
 FEED_FILES = "feed_files"
+LIVE_BATCHES = "live_batches"
 
 LINE_SCHEMA = "seq BIGINT, src_file STRING, line_no INT, line STRING, arrived_at TIMESTAMP"
 
@@ -32,3 +35,7 @@ def symbol_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_FILES)
+
+
+def live_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LIVE_BATCHES)
