@@ -34,6 +34,15 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return moved.filter("a <> b").distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node has either one smaller neighbour or only larger ones."""
+    ends = links.select(F.col("a").alias("u"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    sides = ends.groupBy("u").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return sides.filter("smaller > 1 OR (smaller > 0 AND larger > 0)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node each linked node can reach.
 
@@ -45,12 +54,6 @@ def components(links: DataFrame) -> DataFrame:
     now = staged(
         links.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links"
     )
-    seen = None
-    while True:
-        mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if mark == seen or mark[0] == 0:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                now.select("b", "b").distinct()
-            )
-        seen = mark
+    while not _all_stars(now):
         now = staged(_star(_star(now, larger=True), larger=False), "links")
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())

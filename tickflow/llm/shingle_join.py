@@ -40,8 +40,8 @@ FREQUENT_DOCS = 16
 
 OTHER_ORDERS = 2
 
-# Leaders of each shingle's documents in the rounds before all pairs across groups are compared.
-LEADERS = (1, 4)
+# Leaders of each shingle's documents, compared before all pairs across groups are.
+LEADERS = 3
 
 # Up to so many documents of a shingle, each pair is passed on to be counted; beyond, the join counts itself.
 SHORT_LIST = 24
@@ -199,11 +199,11 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     different = "a < b AND _group_a <> _group_b"
     alike = UNDER * F.least("n", "m") >= OVER * F.greatest("n", "m")
 
-    def with_leaders(lists: DataFrame, leaders: int) -> DataFrame:
+    def with_leaders(lists: DataFrame) -> DataFrame:
         """Each document of a shingle with each of the shingle's leaders, the smaller id first."""
         leader = {
-            f"_leader_{i}": F.min(F.struct(F.xxhash64("_id", F.lit(leaders + i)), "_id", "_n", "_group")).over(together)
-            for i in range(leaders)
+            f"_leader_{i}": F.min(F.struct(F.xxhash64("_id", F.lit(i)), "_id", "_n", "_group")).over(together)
+            for i in range(LEADERS)
         }
         met = lists.withColumns(leader).withColumn("_leader", F.explode(F.array_distinct(F.array(*leader))))
         low, high = F.struct("_id", "_n", "_group"), F.struct("_leader._id", "_leader._n", "_leader._group")
@@ -247,11 +247,8 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         a, b = short.toDF("_shingle", "a", "n", "_group_a"), short.toDF("_shingle", "b", "m", "_group_b")
         return from_long.union(enough(a.join(b, "_shingle").filter(different).filter(alike))).distinct()
 
-    lists, links = shared, copies.select(F.col("_rep").alias("a"), F.col("_id").alias("b")).limit(0)
-    for leaders in LEADERS:
-        links = links.union(compared(enough(with_leaders(lists, leaders).filter(different).filter(alike))))
-        lists = across_groups(lists, links)
-    links = links.union(compared(pairs_across(lists)))
+    links = compared(enough(with_leaders(shared).filter(different).filter(alike)))
+    links = links.union(compared(pairs_across(across_groups(shared, links))))
     joined = components(links.union(copies.select("_rep", "_id")))
     return (
         sets.join(joined.withColumnRenamed("node", "_id"), "_id", "left")
