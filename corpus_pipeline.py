@@ -14,15 +14,15 @@ from tickflow.llm.language_mix import UNKNOWN, identify_languages, learn_languag
 from tickflow.llm.length_buckets import pack_by_length
 from tickflow.llm.pii_spans import learn_spans, mask_personal_data
 from tickflow.llm.shingle_join import link_near_duplicates
-from tickflow.llm.staging import staged
 from tickflow.llm.suffix_dedup import drop_repeated_strings, whole_characters
 from tickflow.operators.joins import lookup_join
+from tickflow.session import stage
 from tickflow.sources.tables import read_table
 
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` without the documents whose ids are in ``gone``."""
-    return lookup_join(docs, staged(gone.select("doc_id").distinct(), "rejected-documents"), ["doc_id"], "left_anti")
+    return lookup_join(docs, stage(gone.select("doc_id").distinct(), "rejected-documents"), ["doc_id"], "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,6 +72,6 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder; each stage's result is written and read again."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, data_dir), name.replace("_", "-"))
+    for name, step in STAGES:
+        docs = stage(step(spark, docs, data_dir), name.replace("_", "-"))
     return docs

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from tickflow.llm.staging import staged
+from tickflow.session import stage
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars int"
 
@@ -21,8 +21,8 @@ def stages(spark, words):
     rows = [(i, t, "aa", "s", len(t or "")) for i, t in texts.items()]
     docs = spark.createDataFrame(rows, DOCUMENTS)
     found = {"documents": docs}
-    for name, stage in corpus_pipeline.STAGES:
-        docs = found[name] = staged(stage(spark, docs, "unused"), f"test-{name}")
+    for name, step in corpus_pipeline.STAGES:
+        docs = found[name] = stage(step(spark, docs, "unused"), f"test-{name}")
     return texts, {name: {r.doc_id: r for r in df.collect()} for name, df in found.items()}, found
 
 

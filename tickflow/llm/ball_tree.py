@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.staging import staged
+from tickflow.session import stage
 
 LEAF_ROWS = 128
 SHARD_ROWS = 8192
@@ -145,7 +145,7 @@ def top_k_inner_product(
     ids count as the query's own row. Other columns are ignored. An empty table
     gives an empty result.
     """
-    usable = staged(
+    usable = stage(
         vectors.filter(F.col(id_col).isNotNull() & usable_vector(F.col(vector_col))).select(
             F.col(id_col).cast("bigint").alias("_id"),
             F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("_v"),
@@ -187,7 +187,7 @@ def top_k_inner_product(
             .applyInPandas(search_shard, FOUND)
         )
 
-    first = staged(
+    first = stage(
         searched(queries.withColumn("_floor", F.lit(float("-inf"))), F.array(home)), "search-first-shard"
     )
     kth = first.groupBy("query_id").agg(

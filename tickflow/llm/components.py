@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.staging import staged
+from tickflow.session import stage
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
@@ -51,9 +51,9 @@ def components(links: DataFrame) -> DataFrame:
     with a link to another one, so none for an empty table.
     """
     a, b = (F.col(c) for c in links.columns)
-    now = staged(
+    now = stage(
         links.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links"
     )
     while not _all_stars(now):
-        now = staged(_star(_star(now, larger=True), larger=False), "links")
+        now = stage(_star(_star(now, larger=True), larger=False), "links")
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.staging import staged
+from tickflow.session import stage
 
 # A token is a run of letters and digits, or any other single visible character.
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
@@ -86,7 +86,7 @@ def pack_by_length(
     as the shortest rows. Repeated rows and null ids are placed like any other
     row. Other columns are ignored. An empty table gives an empty result.
     """
-    sized = staged(
+    sized = stage(
         docs.select(F.col(id_col).alias(id_col), token_count(F.col(text_col)).alias("n_tokens")),
         "document-lengths",
     )

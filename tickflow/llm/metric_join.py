@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.ball_tree import usable_vector
 from tickflow.llm.components import components
-from tickflow.llm.staging import staged
+from tickflow.session import stage
 
 CELL_ROWS = 4096
 MAX_PIVOTS = 1024
@@ -76,7 +76,7 @@ def near_vectors(
         ).alias("_v"),
     )
     usable = rows.filter("_id IS NOT NULL AND _group IS NOT NULL AND _v IS NOT NULL")
-    distinct = staged(
+    distinct = stage(
         usable.groupBy("_group", "_v").agg(F.min("_id").alias("_rep"), F.count("*").alias("_copies")),
         "distinct-vectors",
     )
@@ -120,7 +120,7 @@ def near_vectors(
             )
 
     group_type = rows.schema["_group"].dataType.simpleString()
-    placed = staged(
+    placed = stage(
         distinct.mapInArrow(
             by_cell, f"_group {group_type}, _v array<double>, _rep bigint, _copies bigint, _cell int, _member boolean"
         ).withColumn("_size", F.size("_v")),
@@ -155,7 +155,7 @@ def near_vectors(
         )
 
     pair_key = [*cell_key, "_probe", "_block"]
-    found = staged(
+    found = stage(
         probes.groupBy(*pair_key)
         .cogroup(held.groupBy(*pair_key))
         .applyInPandas(linked, "_rep bigint, _links bigint, _least bigint"),

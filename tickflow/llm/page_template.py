@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.staging import staged
 from tickflow.operators.joins import lookup_join
+from tickflow.session import stage
 
 MIN_PAGES = 5
 MIN_SUPPORT = 0.5
@@ -203,7 +203,7 @@ def extract_main_text(
         .groupBy("_host", "path")
         .agg(vector, F.count("*").alias("pages"), F.sum("count").alias("count"), F.sum("chars").alias("chars"))
     )
-    by_template = staged(
+    by_template = stage(
         by_host.join(sizes, "_host")
         .withColumn("_site", F.when(few, F.lit("")).otherwise(F.col("_host")))
         .groupBy("_site", "path")
@@ -225,7 +225,7 @@ def extract_main_text(
         template = pd.DataFrame([e.asDict() if hasattr(e, "asDict") else e for c in sites["elements"] for e in c])
         return pd.DataFrame({"_site": [sites["_site"].iloc[0]], "_path": [main_path(template)]})
 
-    templates = staged(classes.groupBy("_site").applyInPandas(chosen, "_site string, _path string"), "page-templates")
+    templates = stage(classes.groupBy("_site").applyInPandas(chosen, "_site string, _path string"), "page-templates")
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,7 +234,7 @@ def extract_main_text(
                 [batch["_id"], batch["_url"], pa.array(texts, pa.string())], [id_col, url_col, "text"]
             )
 
-    of_host = staged(
+    of_host = stage(
         sizes.withColumn("_site", F.when(few, F.lit("")).otherwise(F.col("_host")))
         .join(templates, "_site", "left")
         .select("_host", "_path"),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.staging import staged
+from tickflow.session import stage
 
 # The gap behind a sentence: white space after . ! or ?, or a line break.
 GAP = re.compile(r"(?<=[.!?])\s+|\n\s*")
@@ -89,14 +89,14 @@ def drop_repeated_sentences(
             )
 
     id_type = rows.schema["_id"].dataType.simpleString()
-    spans = staged(
+    spans = stage(
         rows.filter("_id IS NOT NULL").mapInArrow(
             hashed, f"_id {id_type}, _key bigint, _start int, _length int, _hash binary"
         ),
         "sentence-runs",
     )
     # Written first, so that the join has both sides to itself and can split a very common run.
-    first = staged(
+    first = stage(
         spans.groupBy("_hash")
         .agg(F.min(F.struct("_id", "_start")).alias("_first"), F.count("*").alias("_n"))
         .filter("_n > 1")

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.components import components
 from tickflow.llm.shingles import mixed, shingle_sets
-from tickflow.llm.staging import staged
 from tickflow.operators.joins import lookup_join
+from tickflow.session import stage
 
 # Similarity of 3/4, in whole numbers so that ties are exact.
 OVER, UNDER = 3, 4
@@ -138,11 +138,11 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Other columns are ignored. An empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).alias("_text"))
-    sets = staged(rows.mapInArrow(_summaries, "_id bigint, _n bigint, _digest binary"), "shingle-sets")
+    sets = stage(rows.mapInArrow(_summaries, "_id bigint, _n bigint, _digest binary"), "shingle-sets")
     linkable = sets.filter("_id IS NOT NULL AND _n > 0")
     # Documents with equal sets are compared once, by the smallest id.
-    first = staged(linkable.groupBy("_digest").agg(F.min("_id").alias("_rep"), F.count("*").alias("_c")), "equal-sets")
-    copies = staged(
+    first = stage(linkable.groupBy("_digest").agg(F.min("_id").alias("_rep"), F.count("*").alias("_c")), "equal-sets")
+    copies = stage(
         linkable.join(first.filter("_c > 1"), "_digest").filter("_id <> _rep").select("_id", "_rep").distinct(),
         "equal-documents",
     )
@@ -175,7 +175,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 )
 
     together = Window.partitionBy("_shingle")
-    shared = staged(
+    shared = stage(
         distinct.mapInArrow(prefixes, "_shingle bigint, _id bigint, _n int")
         .withColumn("_docs", F.count("*").over(together))
         .filter("_docs > 1")
@@ -189,12 +189,12 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return counted.filter(F.col("c") >= needed(F.col("n"), F.col("m"))).select("a", "b")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        pairs = staged(pairs, "candidate-pairs")
-        ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "candidate-documents")
-        texts = staged(lookup_join(distinct, ids, ["_id"]).groupBy("_id").agg(F.min("_text").alias("_text")), "texts")
+        pairs = stage(pairs, "candidate-pairs")
+        ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "candidate-documents")
+        texts = stage(lookup_join(distinct, ids, ["_id"]).groupBy("_id").agg(F.min("_text").alias("_text")), "texts")
         left = texts.select(F.col("_id").alias("a"), F.col("_text").alias("_text_a"))
         right = texts.select(F.col("_id").alias("b"), F.col("_text").alias("_text_b"))
-        return staged(pairs.join(right, "b").join(left, "a").mapInArrow(_compared, "a bigint, b bigint"), "similar-pairs")
+        return stage(pairs.join(right, "b").join(left, "a").mapInArrow(_compared, "a bigint, b bigint"), "similar-pairs")
 
     different = "a < b AND _group_a <> _group_b"
     alike = UNDER * F.least("n", "m") >= OVER * F.greatest("n", "m")
@@ -216,7 +216,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def across_groups(lists: DataFrame, links: DataFrame) -> DataFrame:
         """The shingles whose documents are still in several groups."""
         groups = components(links).select(F.col("node").alias("_id"), F.col("component").alias("_linked"))
-        return staged(
+        return stage(
             lists.join(groups, "_id", "left")
             .withColumn("_group", F.coalesce("_linked", "_id"))
             .withColumn("_least", F.min("_group").over(together))
@@ -237,7 +237,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         prefix = listed.groupBy("_id").agg(
             F.collect_list("_shingle").alias("_all"), F.collect_list(F.when(F.col("_long"), F.col("_shingle"))).alias("_in")
         )
-        long = staged(listed.filter("_long").drop("_long").join(prefix, "_id").select(*lists.columns, "_all", "_in"), "long-lists")
+        long = stage(listed.filter("_long").drop("_long").join(prefix, "_id").select(*lists.columns, "_all", "_in"), "long-lists")
         first = F.array_min(F.array_intersect("_in_a", "_in_b")) == F.col("_shingle")
         count = F.size(F.array_intersect("_all_a", "_all_b")) >= needed(F.col("n"), F.col("m"))
         a = long.toDF("_shingle", "a", "n", "_group_a", "_all_a", "_in_a")

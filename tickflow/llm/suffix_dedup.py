@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tickflow.llm.shingles import mixed
-from tickflow.llm.staging import staged
+from tickflow.session import stage
 
 LENGTH = 100
 ANCHOR = 24
@@ -298,7 +298,7 @@ def drop_repeated_strings(
 
     occurrences, copies = Window.partitionBy("_anchor"), Window.partitionBy("_anchor", "_piece")
     place = F.struct("_id", "_start")
-    repeated = staged(
+    repeated = stage(
         rows.filter(F.col("_id").isNotNull() & (F.octet_length("_text") >= LENGTH))
         .mapInArrow(
             anchored, f"_id {id_type}, _key smallint, _start int, _windows smallint, _anchor bigint, _piece bigint"
