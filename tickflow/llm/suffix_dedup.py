@@ -7,7 +7,8 @@ in a document with a smaller id, or earlier in the same document.
    the smallest hash. Equal windows have equal anchors, so only windows whose anchor
    occurs twice in the corpus can repeat; the rest of the text stays where it is.
 2. The text around repeated anchors is dealt into shards by anchor. Pieces of text
-   that are equal as a whole go in once, from their earliest place. Each shard
+   that are equal as a whole go in once, from their earliest place; copies that one
+   task sees itself are settled before any shuffle. Each shard
    sorts its suffixes by Larsson-Sadakane refinement and finds their common
    prefixes by Kasai's method; neighbours that share ``LENGTH`` bytes are repeats.
 3. An anchor with very many occurrences is spread over several shards. These pass on
@@ -23,6 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
@@ -115,6 +117,17 @@ def anchored_windows(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return text, window, count, piece[anchor[new]].view(np.int64), whole.view(np.int64)
 
 
+def later_copies(doc: np.ndarray, start: np.ndarray, anchor: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """Which pieces of text also stand at an earlier place among these."""
+    order = np.lexsort((start, doc, piece, anchor))
+    doc, start, anchor, piece = doc[order], start[order], anchor[order], piece[order]
+    head = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1])])
+    first = np.repeat(head, np.diff(np.r_[head, len(order)]))
+    copy = np.empty(len(order), dtype=bool)
+    copy[order] = (doc != doc[first]) | (start != start[first])
+    return copy
+
+
 def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Suffixes of ``data`` sorted by at least their first ``LENGTH`` bytes, their ranks, and 8-byte words.
 
@@ -287,23 +300,32 @@ def drop_repeated_strings(
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices([t.encode() for t in batch["_text"].to_pylist()]):
-                text, window, count, anchor, whole = anchored_windows(texts)
-                row = pa.array(text + first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["_id"].take(row), batch["_key"].take(row), pa.array(window.astype(np.int32)),
-                     pa.array(count.astype(np.int16)), pa.array(anchor), pa.array(whole)],
-                    ["_id", "_key", "_start", "_windows", "_anchor", "_piece"],
-                )
+            found = [(first, *anchored_windows(texts)) for first, texts in slices([t.encode() for t in batch["_text"].to_pylist()])]
+            if not found:
+                continue
+            text = np.concatenate([first + text for first, text, *_ in found])
+            window, count, anchor, whole = (np.concatenate(x) for x in list(zip(*found))[2:])
+            doc = pc.rank(batch["_id"], tiebreaker="dense").to_numpy()[text].astype(np.int64)
+            copy = later_copies(doc, window, anchor, whole)
+            # Known copies need no further look, so they are dealt out by a value of their own.
+            alone = mixed(np.flatnonzero(copy) ^ int(anchor[0])).view(np.int64)
+            anchor[copy] = alone
+            row = pa.array(text)
+            yield pa.RecordBatch.from_arrays(
+                [batch["_id"].take(row), batch["_key"].take(row), pa.array(window.astype(np.int32)),
+                 pa.array(count.astype(np.int16)), pa.array(anchor), pa.array(whole), pa.array(copy)],
+                ["_id", "_key", "_start", "_windows", "_anchor", "_piece", "_known"],
+            )
 
     occurrences, copies = Window.partitionBy("_anchor"), Window.partitionBy("_anchor", "_piece")
     place = F.struct("_id", "_start")
     repeated = stage(
         rows.filter(F.col("_id").isNotNull() & (F.octet_length("_text") >= LENGTH))
         .mapInArrow(
-            anchored, f"_id {id_type}, _key smallint, _start int, _windows smallint, _anchor bigint, _piece bigint"
+            anchored,
+            f"_id {id_type}, _key smallint, _start int, _windows smallint, _anchor bigint, _piece bigint, _known boolean",
         )
-        .withColumn("_copy", place > F.min(place).over(copies))
+        .withColumn("_copy", F.col("_known") | (place > F.min(place).over(copies)))
         .withColumn("_times", F.count_if(~F.col("_copy")).over(occurrences))
         .filter("_copy OR _times > 1")
         .select("_id", "_key", "_start", "_windows", "_copy", F.when(~F.col("_copy"), F.col("_anchor")).alias("_anchor"), "_times"),
