@@ -41,7 +41,8 @@ def no_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Cut strings of 100 bytes that stood earlier in the corpus; characters cut in two go as well."""
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     kept = drop_repeated_strings(docs, carry=tuple(rest))
-    return _documents(kept.select("doc_id", whole_characters("kept").alias("text"), *[F.col(f"carried.`{c}`") for c in rest]), docs)
+    text = whole_characters("kept").alias("text")
+    return _documents(kept.select("doc_id", text, *[F.col(f"carried.`{c}`") for c in rest]), docs)
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

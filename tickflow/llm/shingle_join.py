@@ -53,7 +53,7 @@ def least_shared(n: int) -> int:
     return -(-OVER * n // UNDER)
 
 
-def frequent_first_last(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def prefix_shingles(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The prefix of a set in the order that puts frequent shingles last."""
     at = np.minimum(np.searchsorted(frequent, shingles), max(0, len(frequent) - 1))
     known = frequent[at] == shingles if len(frequent) else np.zeros(len(shingles), dtype=bool)
@@ -162,7 +162,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
                 found = shingle_sets(part["_text"].to_pylist())
-                kept = [frequent_first_last(s, last.value) if len(s) else s for s in found]
+                kept = [prefix_shingles(s, last.value) if len(s) else s for s in found]
                 sizes = [len(k) for k in kept]
                 row = np.repeat(np.arange(len(kept)), sizes)
                 yield pa.RecordBatch.from_arrays(

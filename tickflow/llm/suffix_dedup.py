@@ -300,7 +300,8 @@ def drop_repeated_strings(
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(first, *anchored_windows(texts)) for first, texts in slices([t.encode() for t in batch["_text"].to_pylist()])]
+            encoded = [t.encode() for t in batch["_text"].to_pylist()]
+            found = [(first, *anchored_windows(texts)) for first, texts in slices(encoded)]
             if not found:
                 continue
             text = np.concatenate([first + text for first, text, *_ in found])
@@ -328,7 +329,8 @@ def drop_repeated_strings(
         .withColumn("_copy", F.col("_known") | (place > F.min(place).over(copies)))
         .withColumn("_times", F.count_if(~F.col("_copy")).over(occurrences))
         .filter("_copy OR _times > 1")
-        .select("_id", "_key", "_start", "_windows", "_copy", F.when(~F.col("_copy"), F.col("_anchor")).alias("_anchor"), "_times"),
+        .withColumn("_anchor", F.when(~F.col("_copy"), F.col("_anchor")))
+        .select("_id", "_key", "_start", "_windows", "_copy", "_anchor", "_times"),
         "repeated-anchors",
     )
     pieces, whole_copies = repeated.filter("NOT _copy"), repeated.filter("_copy")
