@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickflow.llm.slices import slices
+
 NO_PAIR = np.int64(2**62)
 
 # Words that a worker keeps encoded before it starts afresh.
 KNOWN_WORDS = 400_000
 
-# Texts encoded together, and tree leaves held at once.
-SLICE_ROWS = 500
+# Tree leaves held at once.
 SLICE_LEAVES = 2**18
 
 # Latin letters, digits and common punctuation, where the expression below splits as the library does.
@@ -171,8 +172,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(definition.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            for part in slices(batch, "_text"):
                 ids = bpe.encode(part["_text"].to_pylist())
                 texts = [bpe.decode(i) for i in ids]
                 yield pa.RecordBatch.from_arrays(

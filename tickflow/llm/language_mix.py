@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.llm.slices import slices
+
 # N-grams are three bytes long and counted in this many hashed places.
 PLACES = 1 << 16
 
@@ -23,7 +25,6 @@ FOLD = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 el
 
 UNKNOWN = "und"
 ROUNDS = 8
-SLICE_ROWS = 500
 
 
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,8 +118,7 @@ def learn_languages(
         number = {lang: i for i, lang in enumerate(languages)}
         counts = np.zeros((len(languages), PLACES), dtype=np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            for part in slices(batch, "_text"):
                 text, gram, count = grams(part["_text"].to_pylist())
                 lang = np.array([number[x] for x in part["_lang"].to_pylist()])
                 np.add.at(counts, (lang[text], gram), count)
@@ -156,8 +156,7 @@ def identify_languages(
         mixture = shared.value
         names = np.array([*mixture.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            for part in slices(batch, "_text"):
                 shares = mixture.proportions([t or "" for t in part["_text"].to_pylist()])
                 known = shares.any(axis=1)
                 best = np.where(known, shares.argmax(axis=1) if shares.shape[1] else 0, len(names) - 1)

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "secret")
 MAX_TOKENS = 5
-SLICE_ROWS = 1000
 
 MARK = re.compile(r"[0-9@]")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")

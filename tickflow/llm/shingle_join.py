@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.components import components
 from tickflow.llm.shingles import mixed, shingle_sets
+from tickflow.llm.slices import batches_of, slices
 from tickflow.operators.joins import lookup_join
 from tickflow.session import stage
 
@@ -40,12 +41,14 @@ FREQUENT_DOCS = 16
 
 OTHER_ORDERS = 2
 
+# Pairs of texts compared at once.
+PAIR_ROWS = 100
+
 # Leaders of each shingle's documents, compared before all pairs across groups are.
 LEADERS = 3
 
 # Up to so many documents of a shingle, each pair is passed on to be counted; beyond, the join counts itself.
 SHORT_LIST = 24
-SLICE_ROWS = 500
 
 
 def least_shared(n: int) -> int:
@@ -94,8 +97,7 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and digest of each document's set."""
     for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            part = batch.slice(start, SLICE_ROWS)
+        for part in slices(batch, "_text"):
             sets = shingle_sets(part["_text"].to_pylist())
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -107,20 +109,19 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several documents of a task hold, with their number."""
     for batch in batches:
-        found = []
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            found += shingle_sets(batch["_text"].slice(start, SLICE_ROWS).to_pylist())
-        shingle, count = np.unique(np.concatenate(found) if found else np.empty(0, np.int64), return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(shingle[count > 1]), pa.array(count[count > 1])], ["_shingle", "_docs"]
-        )
+        found = [np.concatenate(shingle_sets(part["_text"].to_pylist())) for part in slices(batch, "_text")]
+        found = np.concatenate(found) if found else np.empty(0, np.int64)
+        found.sort()
+        # All but the first of each shingle, and so every shingle that occurs twice.
+        again = found[1:][found[1:] == found[:-1]]
+        shingle, count = np.unique(again, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(shingle), pa.array(count + 1)], ["_shingle", "_docs"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose texts are similar."""
     for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            part = batch.slice(start, SLICE_ROWS)
+        for part in slices(batch, "_text_a", "_text_b"):
             left, right = part["_text_a"].to_pylist(), part["_text_b"].to_pylist()
             texts = list(dict.fromkeys(left + right))
             of = dict(zip(texts, shingle_sets(texts)))
@@ -159,8 +160,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            for part in slices(batch, "_text"):
                 found = shingle_sets(part["_text"].to_pylist())
                 kept = [prefix_shingles(s, last.value) if len(s) else s for s in found]
                 sizes = [len(k) for k in kept]
@@ -194,7 +194,11 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         texts = stage(lookup_join(distinct, ids, ["_id"]).groupBy("_id").agg(F.min("_text").alias("_text")), "texts")
         left = texts.select(F.col("_id").alias("a"), F.col("_text").alias("_text_a"))
         right = texts.select(F.col("_id").alias("b"), F.col("_text").alias("_text_b"))
-        return stage(pairs.join(right, "b").join(left, "a").mapInArrow(_compared, "a bigint, b bigint"), "similar-pairs")
+        # Every pair carries two whole texts, so few of them go to Python at once.
+        with batches_of(docs.sparkSession, PAIR_ROWS):
+            return stage(
+                pairs.join(right, "b").join(left, "a").mapInArrow(_compared, "a bigint, b bigint"), "similar-pairs"
+            )
 
     different = "a < b AND _group_a <> _group_b"
     alike = UNDER * F.least("n", "m") >= OVER * F.greatest("n", "m")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tickflow.llm.shingles import mixed
+from tickflow.llm.slices import slices
 from tickflow.session import stage
 
 LENGTH = 100
@@ -39,8 +40,7 @@ ANCHOR = 24
 SHARD_BYTES = 1 << 20
 SHARD_OCCURRENCES = 4096
 
-# Documents scanned together; places in a slice take the low bits of a hash.
-SLICE_BYTES = 1 << 20
+# Places in a slice of text take the low bits of a hash.
 PLACE_BITS = np.uint64(21)
 
 
@@ -50,18 +50,6 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
-def slices(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts in slices of about ``SLICE_BYTES``, each with the number of its first text."""
-    first, held = 0, 0
-    for i, text in enumerate(texts):
-        held += len(text)
-        if held >= SLICE_BYTES:
-            yield first, texts[first : i + 1]
-            first, held = i + 1, 0
-    if first < len(texts):
-        yield first, texts[first:]
-
-
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of an odd number and of its inverse, modulo 2**64."""
@@ -300,8 +288,10 @@ def drop_repeated_strings(
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encoded = [t.encode() for t in batch["_text"].to_pylist()]
-            found = [(first, *anchored_windows(texts)) for first, texts in slices(encoded)]
+            found, first = [], 0
+            for part in slices(batch, "_text"):
+                found.append((first, *anchored_windows([t.encode() for t in part["_text"].to_pylist()])))
+                first += part.num_rows
             if not found:
                 continue
             text = np.concatenate([first + text for first, text, *_ in found])
