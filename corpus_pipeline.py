@@ -14,7 +14,7 @@ from tickflow.llm.language_mix import UNKNOWN, identify_languages, learn_languag
 from tickflow.llm.length_buckets import pack_by_length
 from tickflow.llm.pii_spans import learn_spans, mask_personal_data
 from tickflow.llm.shingle_join import link_near_duplicates
-from tickflow.llm.suffix_dedup import drop_repeated_strings, whole_characters
+from tickflow.llm.suffix_dedup import drop_repeated_strings
 from tickflow.operators.joins import lookup_join
 from tickflow.session import stage
 from tickflow.sources.tables import read_table
@@ -40,9 +40,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def no_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings of 100 bytes that stood earlier in the corpus; characters cut in two go as well."""
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = drop_repeated_strings(docs, carry=tuple(rest))
-    text = whole_characters("kept").alias("text")
-    return _documents(kept.select("doc_id", text, *[F.col(f"carried.`{c}`") for c in rest]), docs)
+    kept = drop_repeated_strings(docs, carry=tuple(rest), as_text=True)
+    return _documents(kept.select("doc_id", F.col("kept").alias("text"), *[F.col(f"carried.`{c}`") for c in rest]), docs)
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -37,7 +36,7 @@ LENGTH = 100
 ANCHOR = 24
 
 # Text sorted together, and occurrences of an anchor that one shard takes.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 SHARD_OCCURRENCES = 4096
 
 # Places in a slice of text take the low bits of a hash.
@@ -258,19 +257,17 @@ def merged_repeats(hashes: list[bytes], docs: np.ndarray, starts: np.ndarray) ->
     return (docs != docs[first[at]]) | (starts != starts[first[at]])
 
 
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """The text of UTF-8 bytes, without characters of which a part is missing."""
-    return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
-
-
 def drop_repeated_strings(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    carry: tuple[str, ...] = (),
+    as_text: bool = False,
 ) -> DataFrame:
     """Documents without the bytes that repeat earlier strings of 100 bytes.
 
     Returns one row per input row: the id, ``kept`` (the remaining bytes of the
-    UTF-8 text), ``n_bytes`` (of the whole text), ``n_removed`` and ``n_spans``
+    UTF-8 text; with ``as_text`` a string, without characters cut in two), ``n_bytes`` (of the whole text), ``n_removed`` and ``n_spans``
     (maximal runs of removed bytes). Strings are compared on the input, never on
     what is left of it, and never across documents. Null and empty texts have no
     bytes. Rows that repeat both id and text count as one document and keep the
@@ -405,18 +402,18 @@ def drop_repeated_strings(
                     covered = np.cumsum(edge)[:-1] > 0
                     rest = np.frombuffer(text, dtype=np.uint8)[~covered].tobytes()
                     removed_runs = int((covered & ~np.r_[False, covered[:-1]]).sum())
-                kept.append(rest)
+                kept.append(rest.decode("utf-8", "ignore") if as_text else rest)
                 total.append(len(text))
                 gone.append(len(text) - len(rest))
                 spans.append(removed_runs)
             yield pa.RecordBatch.from_arrays(
-                [batch["_id"], pa.array(kept, pa.binary()), *[pa.array(x, pa.int64()) for x in (total, gone, spans)],
+                [batch["_id"], pa.array(kept, pa.string() if as_text else pa.binary()), *[pa.array(x, pa.int64()) for x in (total, gone, spans)],
                  *[batch[c] for c in brought]],
                 [id_col, "kept", "n_bytes", "n_removed", "n_spans", *brought],
             )
 
     brought = ["carried"] if carry else []
-    schema = StructType([StructField(id_col, rows.schema["_id"].dataType), StructField("kept", BinaryType())])
+    schema = StructType([StructField(id_col, rows.schema["_id"].dataType), StructField("kept", StringType() if as_text else BinaryType())])
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema.add(name, LongType())
     for name in brought:
