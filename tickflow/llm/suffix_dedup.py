@@ -74,7 +74,8 @@ def anchored_windows(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     letters = mixed(np.arange(1, 257))[data]
     piece, width = letters, 1
     while 2 * width <= ANCHOR:
-        piece = piece[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + (piece[width:] ^ (piece[width:] >> np.uint64(29)))
+        ahead = piece[width:]
+        piece = piece[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + (ahead ^ (ahead >> np.uint64(29)))
         width *= 2
     rest = ANCHOR - width
     piece = mixed(piece[: len(piece) - rest] * np.uint64(0xD6E8FEB86659FD93) + piece[rest:])
@@ -267,7 +268,8 @@ def drop_repeated_strings(
     """Documents without the bytes that repeat earlier strings of 100 bytes.
 
     Returns one row per input row: the id, ``kept`` (the remaining bytes of the
-    UTF-8 text; with ``as_text`` a string, without characters cut in two), ``n_bytes`` (of the whole text), ``n_removed`` and ``n_spans``
+    UTF-8 text; with ``as_text`` a string, without characters cut in two),
+    ``n_bytes`` (of the whole text), ``n_removed`` and ``n_spans``
     (maximal runs of removed bytes). Strings are compared on the input, never on
     what is left of it, and never across documents. Null and empty texts have no
     bytes. Rows that repeat both id and text count as one document and keep the
@@ -311,7 +313,8 @@ def drop_repeated_strings(
         rows.filter(F.col("_id").isNotNull() & (F.octet_length("_text") >= LENGTH))
         .mapInArrow(
             anchored,
-            f"_id {id_type}, _key smallint, _start int, _windows smallint, _anchor bigint, _piece bigint, _known boolean",
+            f"_id {id_type}, _key smallint, _start int, _windows smallint, "
+            "_anchor bigint, _piece bigint, _known boolean",
         )
         .withColumn("_copy", F.col("_known") | (place > F.min(place).over(copies)))
         .withColumn("_times", F.count_if(~F.col("_copy")).over(occurrences))
@@ -406,14 +409,16 @@ def drop_repeated_strings(
                 total.append(len(text))
                 gone.append(len(text) - len(rest))
                 spans.append(removed_runs)
+            numbers = [pa.array(x, pa.int64()) for x in (total, gone, spans)]
             yield pa.RecordBatch.from_arrays(
-                [batch["_id"], pa.array(kept, pa.string() if as_text else pa.binary()), *[pa.array(x, pa.int64()) for x in (total, gone, spans)],
+                [batch["_id"], pa.array(kept, pa.string() if as_text else pa.binary()), *numbers,
                  *[batch[c] for c in brought]],
                 [id_col, "kept", "n_bytes", "n_removed", "n_spans", *brought],
             )
 
     brought = ["carried"] if carry else []
-    schema = StructType([StructField(id_col, rows.schema["_id"].dataType), StructField("kept", StringType() if as_text else BinaryType())])
+    schema = StructType([StructField(id_col, rows.schema["_id"].dataType)])
+    schema.add("kept", StringType() if as_text else BinaryType())
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema.add(name, LongType())
     for name in brought:
