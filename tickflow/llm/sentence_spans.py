@@ -1,8 +1,9 @@
 """Remove passages that repeat earlier text, sentence by sentence.
 
-Every run of consecutive sentences is hashed and counted over the corpus. A
-sentence goes if some run that holds it also starts earlier: in a document
-with a smaller id, or earlier in the same document.
+A sentence goes if some run of consecutive sentences that holds it also starts
+earlier: in a document with a smaller id, or earlier in the same document. To
+find these sentences, the shortest runs from and up to each sentence are hashed
+and counted over the corpus; longer runs consist of them.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,22 +30,24 @@ def sentences(text: str) -> list[str]:
 
 
 def runs(parts: list[str], min_sentences: int, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, length and hash of the shortest long-enough run from each sentence on.
+    """Start, length and hash of the shortest long-enough runs that start or end at each sentence.
 
-    Where a run ends depends on its own sentences alone, so copies of a passage
-    have the same runs wherever they stand. White space and letter case don't count.
+    Which runs these are depends on their own sentences alone, so copies of a passage
+    have the same runs wherever they stand. Together they cover every sentence that any
+    long-enough run inside the passage covers. White space and letter case don't count.
     """
     words = [s.lower().split() for s in parts]
-    end, held = 0, 0
-    for start in range(len(parts)):
-        while end < len(parts) and (end - start < min_sentences or held < min_words):
-            held += len(words[end])
-            end += 1
-        if end - start < min_sentences or held < min_words:
-            return
-        joined = " ".join(w for s in words[start:end] for w in s)
-        yield start, end - start, hashlib.blake2b(joined.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-        held -= len(words[start])
+    held = [0, *accumulate(map(len, words))]
+    # White space in front of the first sentence belongs to no run.
+    first = 1 if words and not words[0] else 0
+    last = first - 1  # latest start of a long-enough run up to ``end``
+    for end in range(first + 1, len(parts) + 1):
+        before = last
+        while end - last - 1 >= min_sentences and held[end] - held[last + 1] >= min_words:
+            last += 1
+        for start in range(max(first, min(before + 1, last)), last + 1):
+            joined = " ".join(w for s in words[start:end] for w in s)
+            yield start, end - start, hashlib.blake2b(joined.encode("utf-8", "surrogatepass"), digest_size=16).digest()
 
 
 def drop_repeated_sentences(
