@@ -29,6 +29,25 @@ def test_the_shared_template_finds_the_article(spark):
     assert (found[22], found[23], found[24], found[None]) == ("", "", "plain text, no tags", "")
 
 
+def texts_of(spark, bodies):
+    rows = [(i, f"https://c.example/{i}", f"<html><body>{b}</body></html>", "x") for i, b in enumerate(bodies)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()]
+
+
+def test_texts_on_every_page_of_a_host_are_no_article(spark, words):
+    articles = [" ".join(words(i, 30)) for i in range(8)]
+    links = "<div class=x7><ul><li><a href=/a>Prices</a> | <a href=/b>Terms</a></li><li>Read on</li><li>Read on</li></ul></div>"
+    found = texts_of(spark, [
+        f"<div class=c><h1>T{i}</h1><p>Written by <i>N{i}</i></p>{links if i else ''}<p>{a}</p><p>All prices in euros.</p></div>"
+        for i, a in enumerate(articles)
+    ])
+    assert found == [f"T{i} N{i} {a}" for i, a in enumerate(articles)]
+
+
+def test_copies_of_one_page_keep_their_article(spark):
+    assert texts_of(spark, ["<div class=c><h1>T</h1><p>One two.</p></div>"] * 8) == ["T One two."] * 8
+
+
 def test_broken_pages():
     assert main_text("<article><p>a<p>b</article>c", "/article") == "a b"
     assert main_text("<body><article>a<!-- x", "/body/article") == "a"

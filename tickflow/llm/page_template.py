@@ -1,20 +1,25 @@
 """Main text of web pages, through the template that pages of a host share.
 
-Elements that occur equally often on every page of a host have equal occurrence
-vectors and form an equivalence class. Classes whose elements occur once on most
-pages are the host's template, nested as their paths are; what varies between
-them are its slots. The slot that holds the article is found once per host, from
-all its pages, so a page with a very short article is read like the others.
+The tokens of a page are its elements and the texts between its tags, each with
+the path of elements around it. Tokens that stand on the same pages of a host have
+equal occurrence vectors and form an equivalence class. Elements that occur once on
+most pages are the host's template, nested as their paths are; texts in the class of
+an element around them belong to it, as they stand wherever that element does. What
+varies between them are the template's slots. The element that holds the article is
+found once per host, from all its pages, so a page with a very short article is read
+like the others, and the slots inside it are the article.
 
-Hosts with few pages say little about their template and share one.
+Hosts with few different pages say little about their template and share one,
+without texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -46,9 +51,13 @@ INLINE = frozenset(
     " sub sup time tt u var wbr".split()
 )
 CONTAINERS = frozenset("html body main article section div td center".split())
+# Further elements that may stand around a page's whole content or a fixed part of it.
+HOLDERS = CONTAINERS | frozenset("form table ul ol dl".split())
 
-# Elements that never belong to an article, and words in class, id or role that say the same.
+# Elements that seldom belong to an article, and words in class, id or role that say the same.
 ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
+# Ends the step of such an element in a path.
+ASIDE_MARK = "!"
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb"
     " breadcrumbs sidebar complementary widget related recommended footer contentinfo masthead notice alert cookie"
@@ -60,16 +69,14 @@ ASIDE_WORDS = frozenset(
 def pieces(page: str) -> Iterator[tuple[str, str, bool, str]]:
     """Every text and element end of a page: path, text, whether a block ends here, element opened.
 
-    The path names the open elements with their classes. Elements that never
-    belong to an article are left out with all they hold.
+    The path names the open elements with their classes, and marks those that
+    seldom belong to an article.
     """
     stack: list[tuple[str, str]] = []
-    skipped = 0  # depth of the outermost element left out, 0 for none
     for m in PIECE.finditer(page):
         _, closing, name, attributes, text = m.groups()
         if text is not None:
-            if not skipped:
-                yield stack[-1][1] if stack else "", text, False, ""
+            yield stack[-1][1] if stack else "", text, False, ""
             continue
         if name is None:
             continue
@@ -85,35 +92,58 @@ def pieces(page: str) -> Iterator[tuple[str, str, bool, str]]:
                     stack.pop()
                 stack.pop()
             labels = [(k.lower(), a or b or c) for k, a, b, c in NAMES.findall(attributes)] if attributes else []
-            classes = ".".join(sorted(v for k, vs in labels if k == "class" for v in vs.split()))
+            classes = ".".join(sorted(v.replace("/", "_") for k, vs in labels if k == "class" for v in vs.split()))
             opened = f"{stack[-1][1] if stack else ''}/{name}{'.' if classes else ''}{classes}"
+            words = {w for _, v in labels for w in re.split(r"[^a-z]+", v.lower())}
+            outside = name == "header" and "/article" not in opened and "/main" not in opened
+            if (name in ASIDE or outside or words & ASIDE_WORDS) and name not in ("html", "body"):
+                opened += ASIDE_MARK
             if name not in VOID and not attributes.endswith("/"):
                 stack.append((name, opened))
-                words = {w for _, v in labels for w in re.split(r"[^a-z]+", v.lower())}
-                outside = name == "header" and "/article" not in opened and "/main" not in opened
-                if not skipped and (name in ASIDE or outside or words & ASIDE_WORDS) and name not in ("html", "body"):
-                    skipped = len(stack)
-        if skipped and len(stack) < skipped:
-            skipped = 0
-        if not skipped:
-            yield stack[-1][1] if stack else "", "", name not in INLINE, opened
-
-
-def outline(page: str) -> dict[str, tuple[int, int]]:
-    """How often each path of a container or heading occurs, and the characters inside it."""
-    count, held = Counter(), Counter()
-    for path, text, _, opened in pieces(page):
+        yield stack[-1][1] if stack else "", "", name not in INLINE, opened
+
+
+def above(path: str) -> list[str]:
+    """The paths of an element and of all elements around it, outermost first."""
+    return [path[: m.start()] for m in re.finditer("/|$", path) if m.start()]
+
+
+def tag(path: str) -> str:
+    """The name of a path's last element."""
+    return path.rsplit("/", 1)[-1].split(".", 1)[0].rstrip(ASIDE_MARK)
+
+
+def text_token(path: str, text: str) -> int:
+    """A number for a text at its path, whatever its white space; 0 without a letter or digit."""
+    if not any(c.isalnum() for c in text):
+        return 0
+    joined = f"{path}\0{' '.join(text.split())}".encode("utf-8", "surrogatepass")
+    return int.from_bytes(hashlib.blake2b(joined, digest_size=8).digest(), "big", signed=True)
+
+
+def outline(page: str) -> dict[tuple[str, int], tuple[int, int]]:
+    """How often each token of a page occurs, and the characters inside it.
+
+    Tokens are containers and headings, with the number 0, and texts. The text of
+    an element that seldom belongs to an article counts for it, but not for those around it.
+    """
+    found = list(pieces(page))
+    count, held, texts = Counter(), Counter(), Counter()
+    for path, text, _, opened in found:
         if opened:
             count[opened] += 1
         if text := text.strip():
             held[path] += len(text)
+            if token := text_token(path, text):
+                texts[path, token] += 1
     inside = defaultdict(int)
     for path, n in held.items():
-        steps = path.split("/")
-        for i in range(2, len(steps) + 1):
-            inside["/".join(steps[:i])] += n
-    named = {p: p.rsplit("/", 1)[1].split(".", 1)[0] for p in count}
-    return {p: (n, inside[p]) for p, n in count.items() if named[p] in CONTAINERS or named[p] in ("h1", "h2")}
+        for step in reversed(above(path)):
+            inside[step] += n
+            if step[-1] == ASIDE_MARK:
+                break
+    elements = {(p, 0): (n, inside[p]) for p, n in count.items() if tag(p) in HOLDERS or tag(p) in ("h1", "h2")}
+    return elements | {t: (n, 0) for t, n in texts.items()}
 
 
 def main_path(template: pd.DataFrame) -> str:
@@ -123,11 +153,16 @@ def main_path(template: pd.DataFrame) -> str:
     holds most of its text, unless a heading would be left behind.
     """
     template = template.sort_values("path")
-    name = template["path"].str.rsplit("/", n=1).str[1].str.split(".").str[0]
-    containers, headings = template[name.isin(CONTAINERS)], template["path"][~name.isin(CONTAINERS)]
+    name = template["path"].map(tag)
+    aside = template["path"].str.endswith(ASIDE_MARK)
+    containers = template[name.isin(CONTAINERS)]
+    headings = template["path"][name.isin(["h1", "h2"]) & ~aside]
     here, held = "", float("inf")
     while True:
         within = containers[containers["path"].str.startswith(here + "/")]
+        marked = within["path"].str.endswith(ASIDE_MARK)
+        hidden = within["path"].str.slice(len(here)).str.contains(f"{ASIDE_MARK}/", regex=False)
+        within = within[~marked & ~hidden]
         depth = within["path"].str.count("/")
         within = within[depth == depth.min()]
         if within.empty:
@@ -139,24 +174,43 @@ def main_path(template: pd.DataFrame) -> str:
         here, held = best["path"], best["chars"]
 
 
-def main_text(page: str, path: str | None) -> str:
-    """Text of the blocks under ``path``, or of the whole page if it has no such element."""
-    blocks: dict[bool, list[str]] = {True: [], False: []}
-    current: dict[bool, list[str]] = {True: [], False: []}
-    found = False
-    for here, text, ends, opened in pieces(page):
-        inside = bool(path) and (here == path or here.startswith(path + "/"))
-        found |= inside
+def fixed_texts(template: pd.DataFrame) -> list[int]:
+    """The texts of a template: those in the equivalence class of an element around them."""
+    fixed = []
+    for _, same in template.groupby("vector"):
+        elements = set(same["path"][same["token"] == 0])
+        texts = same[same["token"] != 0]
+        fixed += [t for p, t in zip(texts["path"], texts["token"]) if not elements.isdisjoint(above(p))]
+    return fixed
+
+
+def main_text(page: str, path: str | None, fixed: Collection[int] = ()) -> str:
+    """Text of the blocks under ``path``, or of the whole page if it has no such element.
+
+    Left out are the ``fixed`` texts and elements that seldom belong to an article.
+    """
+    found = list(pieces(page))
+    under = bool(path) and any(o == path for *_, o in found)
+    kept: dict[str, bool] = {}
+    blocks, current, cut = [], [], False
+    for here, text, ends, _ in [*found, ("", "", True, "")]:
         if ends:
-            for kind in (True, False):
-                blocks[kind].append("".join(current[kind]))
-                current[kind] = []
+            block = " ".join(html.unescape("".join(current)).split())
+            # Separators between fixed texts go with them.
+            if block and not (cut and not any(c.isalnum() for c in block)):
+                blocks.append(block)
+            current, cut = [], False
         if text:
-            current[False].append(text)
-            if inside:
-                current[True].append(text)
-    kept = blocks[found] + ["".join(current[found])]
-    return " ".join(b for b in (" ".join(html.unescape(x).split()) for x in kept) if b)
+            if here not in kept:
+                inside = not under or here == path or here.startswith(path + "/")
+                kept[here] = inside and not any(p[-1] == ASIDE_MARK for p in above(here))
+            if kept[here]:
+                if fixed and text_token(here, text) in fixed:
+                    cut = True
+                    current.append(" ")
+                else:
+                    current.append(text)
+    return " ".join(blocks)
 
 
 def extract_main_text(
@@ -179,57 +233,71 @@ def extract_main_text(
 
     def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, paths, counts, chars = [], [], [], []
+            row, paths, tokens, counts, chars = [], [], [], [], []
             for i, page in enumerate(batch["_html"].to_pylist()):
-                for path, (count, held) in outline(page).items():
+                for (path, token), (count, held) in outline(page).items():
                     row.append(i)
                     paths.append(path)
+                    tokens.append(token)
                     counts.append(count)
                     chars.append(held)
             row = pa.array(row, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch["_host"].take(row), batch["_page"].take(row), pa.array(paths, pa.string()),
-                 pa.array(counts, pa.int32()), pa.array(chars, pa.int64())],
-                ["_host", "_page", "path", "count", "chars"],
+                 pa.array(tokens, pa.int64()), pa.array(counts, pa.int32()), pa.array(chars, pa.int64())],
+                ["_host", "_page", "path", "token", "count", "chars"],
             )
 
-    sizes = rows.groupBy("_host").agg(F.count("*").alias("_pages"))
-    few = (F.col("_pages") < MIN_PAGES) | (F.col("_host") == "")
-    # The occurrence vector of an element, as a sum over pages that any order and grouping leaves equal.
-    vector = F.sum(F.xxhash64("_page", "count").cast("decimal(20,0)")).alias("vector")
+    page = F.xxhash64("_html").alias("_page")
+    sizes = stage(
+        rows.groupBy("_host", page).agg(F.count("*").alias("_n"))
+        .groupBy("_host").agg(F.sum("_n").alias("_pages"), F.count("*").alias("_different")),
+        "host-pages",
+    )
+    # Copies of one page don't tell its article from its template.
+    few = (F.col("_different") < MIN_PAGES) | (F.col("_host") == "")
+    # The pages that have a token, as a sum that any order and grouping leaves equal.
+    vector = F.sum(F.col("_page").cast("decimal(20,0)")).alias("vector")
     by_host = (
-        rows.select("_host", "_html", F.xxhash64("_id", "_html").alias("_page"))
-        .mapInArrow(outlined, "_host string, _page bigint, path string, count int, chars bigint")
-        .groupBy("_host", "path")
-        .agg(vector, F.count("*").alias("pages"), F.sum("count").alias("count"), F.sum("chars").alias("chars"))
+        rows.select("_host", "_html", page)
+        .mapInArrow(outlined, "_host string, _page bigint, path string, token bigint, count int, chars bigint")
+        .groupBy("_host", "path", "token")
+        .agg(
+            vector, F.count("*").alias("pages"), F.sum("count").alias("count"), F.sum("chars").alias("chars"),
+            (F.min("count") == F.max("count")).alias("_even"),
+        )
     )
+    fixed = ~few & F.col("_even") & (F.col("pages") >= MIN_SUPPORT * F.col("_pages"))
     by_template = stage(
         by_host.join(sizes, "_host")
+        .filter((F.col("token") == 0) | fixed)
         .withColumn("_site", F.when(few, F.lit("")).otherwise(F.col("_host")))
-        .groupBy("_site", "path")
+        .groupBy("_site", "path", "token")
         .agg(*[F.sum(c).alias(c) for c in ("vector", "pages", "count", "chars")]),
-        "page-elements",
+        "page-tokens",
     )
     site_pages = sizes.groupBy(F.when(few, F.lit("")).otherwise(F.col("_host")).alias("_site")).agg(
         F.sum("_pages").alias("_all")
     )
-    # Equal vectors make a class; a valid one occurs once on each page that has it, and on most pages.
+    # An element of the template occurs once on each page that has it, and on most pages.
     frequent = by_template.join(site_pages, "_site").filter(
-        (F.col("pages") >= MIN_SUPPORT * F.col("_all")) & (F.col("count") == F.col("pages"))
-    )
-    classes = frequent.groupBy("_site", "vector").agg(
-        F.collect_list(F.struct("path", "chars")).alias("elements"), F.first("pages").alias("pages")
+        (F.col("pages") >= MIN_SUPPORT * F.col("_all")) & ((F.col("count") == F.col("pages")) | (F.col("token") != 0))
     )
 
-    def chosen(sites: pd.DataFrame) -> pd.DataFrame:
-        template = pd.DataFrame([e.asDict() if hasattr(e, "asDict") else e for c in sites["elements"] for e in c])
-        return pd.DataFrame({"_site": [sites["_site"].iloc[0]], "_path": [main_path(template)]})
+    def chosen(site: pd.DataFrame) -> pd.DataFrame:
+        path = main_path(site[site["token"] == 0])
+        return pd.DataFrame({"_site": [site["_site"].iloc[0]], "_path": [path], "_fixed": [fixed_texts(site)]})
 
-    templates = stage(classes.groupBy("_site").applyInPandas(chosen, "_site string, _path string"), "page-templates")
+    templates = stage(
+        frequent.select("_site", "path", "token", "chars", F.col("vector").cast("string").alias("vector"))
+        .groupBy("_site").applyInPandas(chosen, "_site string, _path string, _fixed array<bigint>"),
+        "page-templates",
+    )
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(p, path) for p, path in zip(batch["_html"].to_pylist(), batch["_path"].to_pylist())]
+            columns = [batch[c].to_pylist() for c in ("_html", "_path", "_fixed")]
+            texts = [main_text(page, path, frozenset(fixed or ())) for page, path, fixed in zip(*columns)]
             yield pa.RecordBatch.from_arrays(
                 [batch["_id"], batch["_url"], pa.array(texts, pa.string())], [id_col, url_col, "text"]
             )
@@ -237,7 +305,7 @@ def extract_main_text(
     of_host = stage(
         sizes.withColumn("_site", F.when(few, F.lit("")).otherwise(F.col("_host")))
         .join(templates, "_site", "left")
-        .select("_host", "_path"),
+        .select("_host", "_path", "_fixed"),
         "host-templates",
     )
     id_type = rows.schema["_id"].dataType.simpleString()
