@@ -48,6 +48,19 @@ def test_copies_of_one_page_keep_their_article(spark):
     assert texts_of(spark, ["<div class=c><h1>T</h1><p>One two.</p></div>"] * 8) == ["T One two."] * 8
 
 
+def test_wrappers_named_after_a_part_keep_the_article(spark, words):
+    articles = [" ".join(words(i, 30)) for i in range(6)]
+    side = "<div class=sidebar>Side</div>"
+    for before, after in (
+        ("<div class='layout has-sidebar'><div class=c>", f"</div>{side}</div>"),
+        ("<div id=page-with-comments>", f"{side}</div>"),
+        ("<form id=f><div class=c>", f"</div>{side}</form>"),
+        ("<div class='layout has-sidebar'><article>", f"</article>{side}</div>"),
+    ):
+        found = texts_of(spark, [f"{before}<h1>T{i}</h1><p>{a}</p>{after}" for i, a in enumerate(articles)])
+        assert found == [f"T{i} {a}" for i, a in enumerate(articles)], before
+
+
 def test_broken_pages():
     assert main_text("<article><p>a<p>b</article>c", "/article") == "a b"
     assert main_text("<body><article>a<!-- x", "/body/article") == "a"

@@ -113,6 +113,12 @@ def tag(path: str) -> str:
     return path.rsplit("/", 1)[-1].split(".", 1)[0].rstrip(ASIDE_MARK)
 
 
+def around_articles(found: list[tuple[str, str, bool, str]]) -> set[str]:
+    """The elements of a page that are or hold an article or main element."""
+    articles = {o for *_, o in found if o and o[-1] != ASIDE_MARK and tag(o) in ("article", "main")}
+    return {p for a in articles for p in above(a)}
+
+
 def text_token(path: str, text: str) -> int:
     """A number for a text at its path, whatever its white space; 0 without a letter or digit."""
     if not any(c.isalnum() for c in text):
@@ -136,11 +142,12 @@ def outline(page: str) -> dict[tuple[str, int], tuple[int, int]]:
             held[path] += len(text)
             if token := text_token(path, text):
                 texts[path, token] += 1
+    articles = around_articles(found)
     inside = defaultdict(int)
     for path, n in held.items():
         for step in reversed(above(path)):
             inside[step] += n
-            if step[-1] == ASIDE_MARK:
+            if step[-1] == ASIDE_MARK and step not in articles:
                 break
     elements = {(p, 0): (n, inside[p]) for p, n in count.items() if tag(p) in HOLDERS or tag(p) in ("h1", "h2")}
     return elements | {t: (n, 0) for t, n in texts.items()}
@@ -150,28 +157,34 @@ def main_path(template: pd.DataFrame) -> str:
     """The element of a template that holds the article.
 
     From the outermost element down, a container gives way to one inside it that
-    holds most of its text, unless a heading would be left behind.
+    holds most of its text, unless a heading would be left behind. One that by its name
+    seldom belongs to an article is entered only if no other one holds the text.
     """
     template = template.sort_values("path")
     name = template["path"].map(tag)
     aside = template["path"].str.endswith(ASIDE_MARK)
-    containers = template[name.isin(CONTAINERS)]
+    containers = template[name.isin(CONTAINERS) | (aside & (name == "form"))]
     headings = template["path"][name.isin(["h1", "h2"]) & ~aside]
     here, held = "", float("inf")
     while True:
         within = containers[containers["path"].str.startswith(here + "/")]
         marked = within["path"].str.endswith(ASIDE_MARK)
+        # What stands in a marked element inside this one is reached through that element.
         hidden = within["path"].str.slice(len(here)).str.contains(f"{ASIDE_MARK}/", regex=False)
-        within = within[~marked & ~hidden]
-        depth = within["path"].str.count("/")
-        within = within[depth == depth.min()]
-        if within.empty:
-            return here
-        best = within.loc[within["chars"].idxmax()]
-        left = headings[headings.str.startswith(here + "/") & ~headings.str.startswith(best["path"] + "/")]
-        if here and (best["chars"] < MAIN_SHARE * held or len(left)):
+        entered = ""
+        for inner, whole in ((within[~marked & ~hidden], 0), (within[marked & ~hidden], 1), (within[~marked & hidden], 1)):
+            depth = inner["path"].str.count("/")
+            inner = inner[depth == depth.min()]
+            if inner.empty:
+                continue
+            best = inner.loc[inner["chars"].idxmax()]
+            left = headings[headings.str.startswith(here + "/") & ~headings.str.startswith(best["path"] + "/")]
+            if not here or (best["chars"] >= MAIN_SHARE * (held + whole * best["chars"]) and not len(left)):
+                entered = best["path"]
+                break
+        if not entered:
             return here
-        here, held = best["path"], best["chars"]
+        here, held = entered, best["chars"]
 
 
 def fixed_texts(template: pd.DataFrame) -> list[int]:
@@ -187,10 +200,12 @@ def fixed_texts(template: pd.DataFrame) -> list[int]:
 def main_text(page: str, path: str | None, fixed: Collection[int] = ()) -> str:
     """Text of the blocks under ``path``, or of the whole page if it has no such element.
 
-    Left out are the ``fixed`` texts and elements that seldom belong to an article.
+    Left out are the ``fixed`` texts and elements that seldom belong to an article,
+    unless they stand around ``path`` or around an article or main element.
     """
     found = list(pieces(page))
     under = bool(path) and any(o == path for *_, o in found)
+    whole = around_articles(found) | set(above(path or ""))
     kept: dict[str, bool] = {}
     blocks, current, cut = [], [], False
     for here, text, ends, _ in [*found, ("", "", True, "")]:
@@ -203,7 +218,7 @@ def main_text(page: str, path: str | None, fixed: Collection[int] = ()) -> str:
         if text:
             if here not in kept:
                 inside = not under or here == path or here.startswith(path + "/")
-                kept[here] = inside and not any(p[-1] == ASIDE_MARK for p in above(here))
+                kept[here] = inside and not any(p[-1] == ASIDE_MARK and p not in whole for p in above(here))
             if kept[here]:
                 if fixed and text_token(here, text) in fixed:
                     cut = True
