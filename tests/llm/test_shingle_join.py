@@ -5,6 +5,7 @@ import re
 
 from tickflow.llm import shingle_join
 from tickflow.llm.shingle_join import link_near_duplicates
+from tickflow.session import stage
 
 
 def expected(rows):
@@ -64,3 +65,17 @@ def test_ties_at_exactly_three_quarters(documents):
 
 def test_empty_table(documents):
     assert link_near_duplicates(documents([(1, "a")]).limit(0)).count() == 0
+
+
+def test_no_step_gathers_all_documents_of_a_shingle(documents, words, monkeypatch):
+    plans = []
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(df, purpose)
+
+    monkeypatch.setattr(shingle_join, "stage", noted)
+    text = words(1, 60)
+    rows = [(i, " ".join([*text, *words(i, 3)])) for i in range(2, 40)]
+    assert {r.component_id for r in link_near_duplicates(documents(rows)).collect()} == {2}
+    assert plans and not any("Window" in p for p in plans)

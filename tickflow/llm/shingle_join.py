@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import components
@@ -174,14 +174,17 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     ["_shingle", "_id", "_n"],
                 )
 
-    together = Window.partitionBy("_shingle")
-    shared = stage(
-        distinct.mapInArrow(prefixes, "_shingle bigint, _id bigint, _n int")
-        .withColumn("_docs", F.count("*").over(together))
-        .filter("_docs > 1")
-        .select("_shingle", "_id", "_n", F.col("_id").alias("_group")),
-        "shared-shingles",
+    # Counts and leaders are written before they are joined back, so that a shingle of very many
+    # documents can be split.
+    listed = stage(distinct.mapInArrow(prefixes, "_shingle bigint, _id bigint, _n int"), "prefix-shingles")
+    leaders = [F.min(F.struct(F.xxhash64("_id", F.lit(i)), "_id", "_n")) for i in range(LEADERS)]
+    repeated = stage(
+        listed.groupBy("_shingle")
+        .agg(F.count("*").alias("_docs"), F.array_distinct(F.array(*leaders)).alias("_leaders"))
+        .filter("_docs > 1"),
+        "repeated-shingles",
     )
+    shared = stage(listed.join(repeated, "_shingle"), "shared-shingles")
 
     def enough(pairs: DataFrame) -> DataFrame:
         """Pairs with enough common prefix shingles; one row for each of these comes in."""
@@ -205,30 +208,27 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def with_leaders(lists: DataFrame) -> DataFrame:
         """Each document of a shingle with each of the shingle's leaders, the smaller id first."""
-        leader = {
-            f"_leader_{i}": F.min(F.struct(F.xxhash64("_id", F.lit(i)), "_id", "_n", "_group")).over(together)
-            for i in range(LEADERS)
-        }
-        met = lists.withColumns(leader).withColumn("_leader", F.explode(F.array_distinct(F.array(*leader))))
-        low, high = F.struct("_id", "_n", "_group"), F.struct("_leader._id", "_leader._n", "_leader._group")
+        met = lists.withColumn("_leader", F.explode("_leaders"))
+        low, high = F.struct("_id", "_n"), F.struct("_leader._id", "_leader._n")
         pair = met.select(F.least(low, high).alias("x"), F.greatest(low, high).alias("y"))
         return pair.select(
-            F.col("x._id").alias("a"), F.col("y._id").alias("b"), F.col("x._n").alias("n"), F.col("y._n").alias("m"),
-            F.col("x._group").alias("_group_a"), F.col("y._group").alias("_group_b"),
+            F.col("x._id").alias("a"), F.col("y._id").alias("b"), F.col("x._n").alias("n"), F.col("y._n").alias("m")
         )
 
     def across_groups(lists: DataFrame, links: DataFrame) -> DataFrame:
         """The shingles whose documents are still in several groups."""
         groups = components(links).select(F.col("node").alias("_id"), F.col("component").alias("_linked"))
-        return stage(
+        grouped = stage(
             lists.join(groups, "_id", "left")
-            .withColumn("_group", F.coalesce("_linked", "_id"))
-            .withColumn("_least", F.min("_group").over(together))
-            .withColumn("_most", F.max("_group").over(together))
-            .filter("_least < _most")
-            .select("_shingle", "_id", "_n", "_group"),
-            "shingles-across-groups",
+            .select("_shingle", "_id", "_n", F.coalesce("_linked", "_id").alias("_group"), "_docs"),
+            "grouped-shingles",
         )
+        several = stage(
+            grouped.groupBy("_shingle").agg(F.min("_group").alias("_least"), F.max("_group").alias("_most"))
+            .filter("_least < _most").select("_shingle"),
+            "shingles-of-several-groups",
+        )
+        return stage(grouped.join(several, "_shingle", "left_semi"), "shingles-across-groups")
 
     def pairs_across(lists: DataFrame) -> DataFrame:
         """All pairs in different groups that share enough prefix shingles.
@@ -237,21 +237,21 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         shingles have been counted from both prefixes; other pairs are counted over
         the lists that they share.
         """
-        listed = lists.withColumn("_long", F.count("*").over(together) > SHORT_LIST)
+        listed = lists.withColumn("_long", F.col("_docs") > SHORT_LIST).drop("_docs")
         prefix = listed.groupBy("_id").agg(
             F.collect_list("_shingle").alias("_all"), F.collect_list(F.when(F.col("_long"), F.col("_shingle"))).alias("_in")
         )
-        long = stage(listed.filter("_long").drop("_long").join(prefix, "_id").select(*lists.columns, "_all", "_in"), "long-lists")
+        long = stage(listed.filter("_long").drop("_long").join(prefix, "_id").select("_shingle", "_id", "_n", "_group", "_all", "_in"), "long-lists")
         first = F.array_min(F.array_intersect("_in_a", "_in_b")) == F.col("_shingle")
         count = F.size(F.array_intersect("_all_a", "_all_b")) >= needed(F.col("n"), F.col("m"))
         a = long.toDF("_shingle", "a", "n", "_group_a", "_all_a", "_in_a")
         b = long.toDF("_shingle", "b", "m", "_group_b", "_all_b", "_in_b")
         from_long = a.join(b, "_shingle").filter(different).filter(alike).filter(first).filter(count).select("a", "b")
-        short = listed.filter("NOT _long").drop("_long")
+        short = listed.filter("NOT _long").select("_shingle", "_id", "_n", "_group")
         a, b = short.toDF("_shingle", "a", "n", "_group_a"), short.toDF("_shingle", "b", "m", "_group_b")
         return from_long.union(enough(a.join(b, "_shingle").filter(different).filter(alike))).distinct()
 
-    links = compared(enough(with_leaders(shared).filter(different).filter(alike)))
+    links = compared(enough(with_leaders(shared).filter("a < b").filter(alike)))
     links = links.union(compared(pairs_across(across_groups(shared, links))))
     joined = components(links.union(copies.select("_rep", "_id")))
     return (
