@@ -20,21 +20,47 @@ from tickflow.session import stage
 from tickflow.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each id and text, as an id may stand for several texts."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose ids are in ``gone``."""
-    return lookup_join(docs, stage(gone.select("doc_id").distinct(), "rejected-documents"), ["doc_id"], "left_anti")
+    """Keyed ``docs`` without those whose keys are in ``gone``, and without the keys."""
+    gone = stage(gone.select("_key").distinct(), "rejected-documents")
+    return lookup_join(docs, gone, ["_key"], "left_anti").drop("_key")
+
+
+def _once(docs: DataFrame) -> DataFrame:
+    """One of the keyed rows that repeat both id and text."""
+    repeated = stage(docs.groupBy("_key").count().filter("count > 1").select("_key"), "repeated-documents")
+    if repeated.isEmpty():
+        return docs
+    others = lookup_join(docs, repeated, ["_key"], "left_anti")
+    return others.unionByName(lookup_join(docs, repeated, ["_key"], "left_semi").dropDuplicates(["_key"]))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found: those without a text or a letter."""
-    languages = identify_languages(docs, learn_languages(docs.filter(~held_out("doc_id"))))
-    return _without(docs, languages.filter(F.col("lang_pred") == UNKNOWN))
+    """Drop documents in which no language can be found: those without a text or a letter.
+
+    Of rows that repeat both id and text, one is kept.
+    """
+    keyed = _once(_keyed(docs))
+    languages = identify_languages(keyed, learn_languages(docs.filter(~held_out("doc_id"))), id_col="_key")
+    return _without(keyed, languages.filter(F.col("lang_pred") == UNKNOWN))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = link_near_duplicates(docs)
-    return _without(docs, groups.filter(F.col("component_id") != F.col("doc_id")))
+    keyed = _keyed(docs)
+    groups = link_near_duplicates(keyed, id_col="_key").select("_key", "component_id")
+    members = stage(groups.join(keyed.select("_key", "doc_id"), "_key"), "group-members")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
+    first = stage(
+        members.groupBy("component_id").agg(least.alias("_first"), F.count("*").alias("_n")).filter("_n > 1"),
+        "first-of-groups",
+    )
+    return _without(keyed, lookup_join(members, first, ["component_id"]).filter("_key <> _first"))
 
 
 def no_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

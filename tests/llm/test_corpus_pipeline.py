@@ -39,3 +39,12 @@ def test_every_stage_takes_effect(stages):
     clean = [i for i in range(12)]
     assert all(rows["personal_data"][i].text == texts[i] for i in clean)
     assert all(r.n_chars == len(r.text) for r in rows["personal_data"].values())
+
+
+def test_rows_are_rejected_by_id_and_text(spark, words):
+    texts = [" ".join(words(i, 80)) for i in range(10)]
+    rows = [*enumerate(texts[:6]), (6, texts[6]), (6, ""), (7, texts[7]), (7, texts[2]), (8, texts[8]), (8, texts[8])]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in rows], DOCUMENTS)
+    for step in (corpus_pipeline.known_language, corpus_pipeline.one_of_each_group):
+        docs = stage(step(spark, docs, "unused"), "test-rejects")
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == list(enumerate(texts[:9]))
