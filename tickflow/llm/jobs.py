@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.ball_tree import top_k_inner_product
 from tickflow.llm.bpe import tokenize
+from tickflow.llm.centroid_clusters import cluster_vectors
 from tickflow.llm.language_mix import identify_languages, learn_languages
 from tickflow.llm.length_buckets import pack_by_length
 from tickflow.llm.metric_join import near_vectors
@@ -21,6 +22,8 @@ from tickflow.llm.pii_spans import PATTERN_KINDS, find_personal_data, learn_span
 from tickflow.llm.sentence_spans import drop_repeated_sentences
 from tickflow.llm.shingle_join import link_near_duplicates
 from tickflow.llm.suffix_dedup import drop_repeated_strings
+from tickflow.llm.toxicity import learn_toxicity, score_toxicity
+from tickflow.llm.whitening import whiten
 from tickflow.sources.tables import read_table
 
 
@@ -102,3 +105,23 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     return drop_repeated_strings(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding among 40, after five rounds."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the first four principal components."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").filter(~unseen))
+    return score_toxicity(docs, model).select(
+        "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
