@@ -41,7 +41,7 @@ def test_held_out_texts_and_odd_rows(spark, documents, words):
         return " ".join(found if not toxic else [*found[:3], rng.choice(insults) + rng.choice(["", "s", "ish"]), *found[3:]])
 
     toxic = {i: int(i % 5 == 0) for i in range(900)}
-    docs = documents([(i, text(t)) for i, t in toxic.items()])
+    docs = documents([(i, text(t)) for i, t in toxic.items()] + [(2, ""), (3, None)])
     labels = spark.createDataFrame([(i, t) for i, t in toxic.items() if i < 600] + [(None, 1), (1, None), (2, 7)], LABELS)
     model = learn_toxicity(docs, labels)
     scores = dict(score_toxicity(docs, model).collect())

@@ -186,7 +186,8 @@ def learn_toxicity(
     rows = sample.mapInArrow(chosen, schema).toPandas().sort_values("id", kind="stable")
     text = np.repeat(np.arange(len(rows)), rows["slot"].map(len))
     if len(text):
-        slot, value = np.concatenate(rows["slot"].tolist()), np.concatenate(rows["value"].tolist())
+        slot = np.concatenate(rows["slot"].tolist()).astype(np.int64)  # empty lists come as floats
+        value = np.concatenate(rows["value"].tolist())
         model.fit(text, slot, value, rows["toxic"].to_numpy(), np.maximum(0.1, np.abs(ratio)), rounds, decay)
     return model
 
