@@ -6,6 +6,9 @@ stage before it kept. All stages but the last return the columns of documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +17,29 @@ from tickflow.llm.language_mix import UNKNOWN, identify_languages, learn_languag
 from tickflow.llm.length_buckets import pack_by_length
 from tickflow.llm.pii_spans import learn_spans, mask_personal_data
 from tickflow.llm.shingle_join import link_near_duplicates
+from tickflow.llm.slices import BATCH_ROWS
 from tickflow.llm.suffix_dedup import drop_repeated_strings
 from tickflow.operators.joins import lookup_join
 from tickflow.session import stage
 from tickflow.sources.tables import read_table
 
+Step = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Texts that go to a Python worker at once. An executor holds the workers beside a
+# heap that earlier stages have filled.
+TEXTS_AT_ONCE = 1_000
+
+
+def _few_texts_at_once(step: Step) -> Step:
+    """A stage that sets the session to small batches, also for the rows it returns."""
+
+    @wraps(step)
+    def bounded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_ROWS, str(TEXTS_AT_ONCE))
+        return step(spark, docs, data_dir)
+
+    return bounded
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with a key for each id and text, as an id may stand for several texts."""
@@ -40,6 +61,7 @@ def _once(docs: DataFrame) -> DataFrame:
     return others.unionByName(lookup_join(docs, repeated, ["_key"], "left_semi").dropDuplicates(["_key"]))
 
 
+@_few_texts_at_once
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be found: those without a text or a letter.
 
@@ -50,6 +72,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return _without(keyed, languages.filter(F.col("lang_pred") == UNKNOWN))
 
 
+@_few_texts_at_once
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     keyed = _keyed(docs)
@@ -63,6 +86,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return _without(keyed, lookup_join(members, first, ["component_id"]).filter("_key <> _first"))
 
 
+@_few_texts_at_once
 def no_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings of 100 bytes that stood earlier in the corpus; characters cut in two go as well."""
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
@@ -70,6 +94,7 @@ def no_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return _documents(kept.select("doc_id", F.col("kept").alias("text"), *[F.col(f"carried.`{c}`") for c in rest]), docs)
 
 
+@_few_texts_at_once
 def no_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
     return _documents(mask_personal_data(docs, learn_spans(docs)), docs)
