@@ -83,6 +83,28 @@ def enrich_as_of_arrival(
     return joined.select(*[F.col(f"q.{c}") for c in quotes.columns], F.col("s.stock_name"))
 
 
+def carry_names(
+    quotes: DataFrame, parsed_symbols: DataFrame, width: int, one_block: bool = False
+) -> DataFrame:
+    """The rows of :func:`enrich_as_of_arrival`, with each name carried forward to the quotes after it.
+
+    One pass in arrival order over both feeds, whose cost doesn't depend on how often
+    a symbol is renamed. It moves every quote to its symbol's block of ``width`` seq
+    values, so for few renames the join is faster. ``one_block`` suits a micro-batch.
+    """
+    lines = parsed_symbols.select("stock", "seq", name_or_default(F.col("stock_name")).alias("_name"))
+    both = quotes.withColumn("_quote", F.lit(True)).unionByName(lines, allowMissingColumns=True)
+    carried = running_aggregates(
+        both,
+        group=["stock"],
+        order=["seq"],
+        buckets=[F.floor(F.col("seq") / F.lit(width))],
+        measures=[Measure("stock_name", "last", "_name")],
+        one_block=one_block,
+    )
+    return carried.filter("_quote AND stock_name IS NOT NULL").select(*quotes.columns, "stock_name")
+
+
 def unknown_symbol_quotes(quotes: DataFrame, parsed_symbols: DataFrame) -> DataFrame:
     """Quotes whose symbol text never appears in the symbol feed, per symbol."""
     listed = parsed_symbols.select("stock").distinct()
@@ -108,6 +130,7 @@ def quotes_before_symbol(quotes: DataFrame, parsed_symbols: DataFrame) -> DataFr
 
 __all__ = [
     "ENRICHED_COLUMNS",
+    "carry_names",
     "enrich_as_of_arrival",
     "enrich_quotes",
     "name_intervals",

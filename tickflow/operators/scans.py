@@ -33,7 +33,7 @@ DEFAULT_BLOCK_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class Measure:
-    """A running aggregate: ``kind`` is 'sum', 'count', 'min' or 'max'."""
+    """A running aggregate: ``kind`` is 'sum', 'count', 'min', 'max' or 'last' (newest value that isn't null)."""
 
     name: str
     kind: str
@@ -45,18 +45,21 @@ _RUNNING = {
     "count": lambda c: F.count(c),
     "min": lambda c: F.min(c),
     "max": lambda c: F.max(c),
+    "last": lambda c: F.last(c, ignorenulls=True),
 }
 _BLOCK_TOTAL = {
-    "sum": lambda c: F.sum(c),
-    "count": lambda c: F.count(c),
-    "min": lambda c: F.min(c),
-    "max": lambda c: F.max(c),
+    "sum": lambda c, order: F.sum(c),
+    "count": lambda c, order: F.count(c),
+    "min": lambda c, order: F.min(c),
+    "max": lambda c, order: F.max(c),
+    "last": lambda c, order: F.max_by(c, F.when(c.isNotNull(), F.struct(*order))),
 }
 _COMBINE_TOTALS = {
     "sum": lambda c: F.sum(c),
     "count": lambda c: F.sum(c),
     "min": lambda c: F.min(c),
     "max": lambda c: F.max(c),
+    "last": lambda c: F.last(c, ignorenulls=True),
 }
 
 
@@ -67,6 +70,8 @@ def _combine(kind: str, local: Column, prior: Column) -> Column:
             .when(local.isNull(), prior)
             .otherwise(local + prior)
         )
+    if kind == "last":
+        return F.coalesce(local, prior)
     if kind == "min":
         return F.least(local, prior)
     return F.greatest(local, prior)
@@ -101,14 +106,24 @@ def running_aggregates(
     buckets: list[Column],
     measures: list[Measure],
     exclusive: bool = False,
+    one_block: bool = False,
 ) -> DataFrame:
     """Add one column per measure holding its running value in ``order``.
 
     ``buckets`` are expressions that never decrease along ``order`` inside a
     group (for example ``seq div width``). Group columns must not be null, and
     rows with equal order values must not exist within a group. With ``exclusive`` the value covers the
-    rows strictly before each row (null, or 0 for counts, on the first).
+    rows strictly before each row (null, or 0 for counts, on the first). With
+    ``one_block``, for input known to fit in one block, a single window does it all.
     """
+
+    def source(m: Measure) -> Column:
+        return F.col(m.source) if m.source else F.lit(1)
+
+    if one_block:
+        whole = Window.partitionBy(*group).orderBy(*order)
+        whole = whole.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+        return df.select("*", *[_RUNNING[m.kind](source(m)).over(whole).alias(m.name) for m in measures])
     bucket_names = [f"_b{i}" for i in range(len(buckets))]
     staged = df.select("*", *[b.alias(n) for b, n in zip(buckets, bucket_names)])
 
@@ -118,9 +133,6 @@ def running_aggregates(
         .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     )
 
-    def source(m: Measure) -> Column:
-        return F.col(m.source) if m.source else F.lit(1)
-
     # Written once: the totals and the final join both read these rows, and the input is computed once.
     local = stage(
         staged.select(
@@ -130,7 +142,7 @@ def running_aggregates(
         "running-blocks",
     )
     totals = local.groupBy(*group, *bucket_names).agg(
-        *[_BLOCK_TOTAL[m.kind](source(m)).alias(f"_t_{m.name}") for m in measures]
+        *[_BLOCK_TOTAL[m.kind](source(m), order).alias(f"_t_{m.name}") for m in measures]
     )
     earlier = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
     if group:

@@ -93,7 +93,7 @@ def price_swing_anomalies(enriched: DataFrame, days: int = 3, percent: float = 4
     return anomalies_from_ranges(hopping_range(enriched, days), percent)
 
 
-def with_stream_day(enriched: DataFrame, width: int) -> DataFrame:
+def with_stream_day(enriched: DataFrame, width: int, one_block: bool = False) -> DataFrame:
     """Add stream_day: the newest date among named quotes up to each seq.
 
     A running maximum over the whole feed, computed as a two-level scan so
@@ -105,6 +105,7 @@ def with_stream_day(enriched: DataFrame, width: int) -> DataFrame:
         order=["seq"],
         buckets=[F.floor(F.col("seq") / F.lit(width))],
         measures=[Measure("stream_day", "max", "date")],
+        one_block=one_block,
     )
 
 

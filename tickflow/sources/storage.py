@@ -81,6 +81,20 @@ def write_once(df: DataFrame, folder: str) -> str:
     return target
 
 
+def batch_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The complete attempt of every batch folder under ``folder``, oldest first."""
+    attempts = (complete_attempts(spark, f"{folder}/{name}") for name in list_dirs(spark, folder))
+    return [done[0] for done in attempts if done]
+
+
+def remove_written(spark: SparkSession, attempt: str) -> None:
+    """Remove an attempt folder that :func:`write_once` made in this run, and its folder if then empty."""
+    fs, hpath = _hadoop_path(spark, attempt)
+    fs.delete(hpath, True)
+    if not fs.listStatus(hpath.getParent()):
+        fs.delete(hpath.getParent(), False)
+
+
 class VersionedTable:
     """A table published as whole versions; the newest complete one is current."""
 
@@ -122,6 +136,10 @@ class KeyedIndex:
     Batch ``n`` lives in ``<root>/batch_id=<n>/attempt=<id>``. A batch holds
     at most one row per key (its newest version); the current view takes,
     per key, the row of the greatest batch id, in one partial aggregation.
+
+    Snapshots bound what a read opens. After each one, the folders that an earlier
+    snapshot replaced are removed if this object wrote them, so their number stays
+    flat however long a stream runs.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: list[str], schema: str):
@@ -129,12 +147,31 @@ class KeyedIndex:
         self.root = root.rstrip("/")
         self.key = list(key)
         self.schema = schema
+        self._complete: dict[str, str] = {}  # folder -> complete attempt; these never change
+        self._written: dict[str, str] = {}  # those that this object wrote
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(", ")]
 
     def batch_folder(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id:012d}"
 
+    def _attempt(self, folder: str) -> str | None:
+        """The complete attempt in a batch or snapshot folder."""
+        if folder not in self._complete:
+            found = complete_attempts(self.spark, folder)
+            if not found:
+                return None
+            self._complete[folder] = found[0]
+        return self._complete[folder]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self._attempt(folder) is None:
+            self._complete[folder] = self._written[folder] = write_once(rows, folder)
+
     def has_batch(self, batch_id: int) -> bool:
-        return bool(complete_attempts(self.spark, self.batch_folder(batch_id)))
+        return self._attempt(self.batch_folder(batch_id)) is not None
 
     def batch_ids(self, after: int = -1) -> list[int]:
         """Complete batches with an id above ``after``; the folders of others aren't opened."""
@@ -145,7 +182,7 @@ class KeyedIndex:
     def upsert(self, versions: DataFrame, batch_id: int, order: str | None = None) -> None:
         """Write a batch's versions once; with ``order``, keep the newest per key."""
         rows = versions if order is None else latest_by_key(versions, self.key, order)
-        write_once(rows, self.batch_folder(batch_id))
+        self._write(rows, self.batch_folder(batch_id))
 
     def snapshot_folder(self, batch_id: int) -> str:
         return f"{self.root}/snapshot_id={batch_id:012d}"
@@ -154,7 +191,7 @@ class KeyedIndex:
         out = []
         for name in list_dirs(self.spark, self.root):
             m = re.fullmatch(r"snapshot_id=(\d+)", name)
-            if m and complete_attempts(self.spark, f"{self.root}/{name}"):
+            if m and self._attempt(self.snapshot_folder(int(m.group(1)))):
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -162,29 +199,39 @@ class KeyedIndex:
         """Write the current view over batches <= ``upto`` as one snapshot.
 
         Later reads start from the newest snapshot instead of scanning every
-        batch folder; batch folders stay in place. ``keep`` (a boolean
-        column) leaves out rows that can no longer change or be read.
+        batch folder. ``keep`` (a boolean column) leaves out rows that can no
+        longer change or be read. The last two snapshots stay, with the batches
+        after the older one, for a batch that is run again.
         """
         view = self.current(before=upto + 1)
         if keep is not None:
             view = view.filter(keep)
-        write_once(view, self.snapshot_folder(upto))
+        self._write(view, self.snapshot_folder(upto))
+        older = self.snapshot_ids()[:-1]
+        if older:
+            # Folder names sort by id.
+            kept = (self.batch_folder(older[-1]), self.snapshot_folder(older[-1]))
+            past = [f for f in self._written if f.startswith(f"{self.root}/batch_id=") and f <= kept[0]]
+            past += [f for f in self._written if f.startswith(f"{self.root}/snapshot_id=") and f < kept[1]]
+            for folder in past:
+                remove_written(self.spark, self._written.pop(folder))
+                del self._complete[folder]
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows one batch wrote."""
-        path = complete_attempts(self.spark, self.batch_folder(batch_id))[0]
+        path = self._attempt(self.batch_folder(batch_id))
         return self.spark.read.schema(self.schema).parquet(path)
 
     def _batches(self, before: int | None) -> DataFrame | None:
         snapshots = [s for s in self.snapshot_ids() if before is None or s < before]
         base = snapshots[-1] if snapshots else None
         paths = [
-            complete_attempts(self.spark, self.batch_folder(b))[0]
+            self._attempt(self.batch_folder(b))
             for b in self.batch_ids(-1 if base is None else base)
             if before is None or b < before
         ]
         if base is not None:
-            paths.insert(0, complete_attempts(self.spark, self.snapshot_folder(base))[0])
+            paths.insert(0, self._attempt(self.snapshot_folder(base)))
         if not paths:
             return None
         # One scan over the folders; the batch (or snapshot) id comes from each file's path.
@@ -193,11 +240,16 @@ class KeyedIndex:
         ).cast("bigint")
         return self.spark.read.schema(self.schema).parquet(*paths).withColumn("_batch", batch)
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """Newest version per key over batches (only those < ``before`` if given)."""
+    def current(self, before: int | None = None, of: DataFrame | None = None) -> DataFrame:
+        """Newest version per key over batches (only those < ``before`` if given).
+
+        With ``of``, only of the keys it holds, before anything is shuffled.
+        """
         rows = self._batches(before)
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
+        if of is not None:
+            rows = rows.join(of.select(*self.key), self.key, "left_semi")
         value_cols = [c for c in rows.columns if c not in self.key and c != "_batch"]
         newest = rows.groupBy(*self.key).agg(
             F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v")
