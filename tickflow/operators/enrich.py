@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.expressions import name_or_default
+from tickflow.operators import quotes as qu
+from tickflow.operators import symbols as sy
 from tickflow.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, lookup_join
 from tickflow.operators.scans import Measure, block_width, running_aggregates
 
@@ -105,6 +107,14 @@ def carry_names(
     return carried.filter("_quote AND stock_name IS NOT NULL").select(*quotes.columns, "stock_name")
 
 
+def name_arrived_quotes(feed: DataFrame) -> DataFrame:
+    """Both feeds' topic records in arrival order -> typed quotes with names, by topic offset."""
+    quotes = qu.valid_quotes(feed.filter("feed = 'quotes'"), keep=["offset"])
+    symbols = sy.parse_symbol_lines(feed.filter("feed = 'symbols'"))
+    named = enrich_as_of_arrival(quotes, symbols)
+    return named.select("offset", *qu.QUOTE_COLUMNS, "stock_name")
+
+
 def unknown_symbol_quotes(quotes: DataFrame, parsed_symbols: DataFrame) -> DataFrame:
     """Quotes whose symbol text never appears in the symbol feed, per symbol."""
     listed = parsed_symbols.select("stock").distinct()
@@ -133,6 +143,7 @@ __all__ = [
     "carry_names",
     "enrich_as_of_arrival",
     "enrich_quotes",
+    "name_arrived_quotes",
     "name_intervals",
     "quotes_before_symbol",
     "unknown_symbol_quotes",
