@@ -9,6 +9,8 @@ repeated lines and intraday snapshots all add to the month.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,15 +27,15 @@ def with_month(enriched: DataFrame) -> DataFrame:
     )
 
 
-def month_accumulators(enriched: DataFrame) -> DataFrame:
-    """Mergeable monthly state: exact sums, count and extremes per group.
+def month_accumulators(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Mergeable monthly state: exact sums, count and extremes per group, and per value of ``by``.
 
     Two accumulators for the same group combine by adding sums and counts
     and taking min/max, which is what incremental merges rely on.
     """
     return (
         with_month(enriched)
-        .groupBy(*MONTH_KEY)
+        .groupBy(*by, *MONTH_KEY)
         .agg(
             F.sum(exact_part(F.col("close"))).alias("close_sum"),
             F.sum(large_part(F.col("close"))).alias("close_large"),
@@ -46,10 +48,10 @@ def month_accumulators(enriched: DataFrame) -> DataFrame:
     )
 
 
-def merge_month_accumulators(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two accumulator tables group by group."""
+def merge_month_accumulators(*accumulators: DataFrame) -> DataFrame:
+    """Combine accumulator tables, and rows of the same group within them, group by group."""
     return (
-        a.unionByName(b)
+        reduce(DataFrame.unionByName, accumulators)
         .groupBy(*MONTH_KEY)
         .agg(
             F.sum("close_sum").alias("close_sum"),

@@ -217,6 +217,13 @@ GROUP BY q.stock, f.first_symbol_seq
 
 MONTHLY_SUMMARY_SQL = FEED_STEPS_SQL + _MONTHLY.format(source="enriched")
 
+# Over all quote files but the one that was changed last.
+MONTHLY_SUMMARY_WITHOUT_LATEST_FILE_SQL = FEED_STEPS_SQL + """, latest_file AS (
+    SELECT src_file FROM feed_files WHERE feed = 'quotes' ORDER BY modified_at DESC, src_file LIMIT 1
+), remaining AS (
+    SELECT e.* FROM enriched e JOIN quote_lines l USING (seq) WHERE l.src_file <> (SELECT src_file FROM latest_file)
+)""" + _MONTHLY.format(source="remaining")
+
 MONTHLY_SUMMARY_AS_OF_ARRIVAL_SQL = FEED_STEPS_SQL + _MONTHLY.format(source="enriched_as_of")
 
 MONTHLY_UPDATE_LOG_SQL = FEED_STEPS_SQL + """
