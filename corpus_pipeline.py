@@ -6,6 +6,7 @@ stage before it kept. All stages but the last return the columns of documents.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 from functools import wraps
 
@@ -20,7 +21,7 @@ from tickflow.llm.shingle_join import link_near_duplicates
 from tickflow.llm.slices import BATCH_ROWS
 from tickflow.llm.suffix_dedup import drop_repeated_strings
 from tickflow.operators.joins import lookup_join
-from tickflow.session import stage
+from tickflow.session import scratch_tables, stage
 from tickflow.sources.tables import read_table
 
 Step = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -31,10 +32,16 @@ TEXTS_AT_ONCE = 1_000
 
 
 def _few_texts_at_once(step: Step) -> Step:
-    """A stage that sets the session to small batches, also for the rows it returns."""
+    """A stage that sets the session to small batches, also for the rows it returns.
+
+    Spark removes the shuffle files of earlier stages once the driver holds none of
+    their plans, so these are collected first.
+    """
 
     @wraps(step)
     def bounded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
         spark.conf.set(BATCH_ROWS, str(TEXTS_AT_ONCE))
         return step(spark, docs, data_dir)
 
@@ -48,7 +55,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """Keyed ``docs`` without those whose keys are in ``gone``, and without the keys."""
-    gone = stage(gone.select("_key").distinct(), "rejected-documents")
+    gone = stage(gone.select("_key").distinct(), "rejected-documents", keep=True)
     return lookup_join(docs, gone, ["_key"], "left_anti").drop("_key")
 
 
@@ -76,14 +83,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     keyed = _keyed(docs)
-    groups = link_near_duplicates(keyed, id_col="_key").select("_key", "component_id")
-    members = stage(groups.join(keyed.select("_key", "doc_id"), "_key"), "group-members")
-    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
-    first = stage(
-        members.groupBy("component_id").agg(least.alias("_first"), F.count("*").alias("_n")).filter("_n > 1"),
-        "first-of-groups",
-    )
-    return _without(keyed, lookup_join(members, first, ["component_id"]).filter("_key <> _first"))
+    with scratch_tables(spark):
+        groups = link_near_duplicates(keyed, id_col="_key").select("_key", "component_id")
+        members = stage(groups.join(keyed.select("_key", "doc_id"), "_key"), "group-members")
+        least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
+        first = stage(
+            members.groupBy("component_id").agg(least.alias("_first"), F.count("*").alias("_n")).filter("_n > 1"),
+            "first-of-groups",
+        )
+        return _without(keyed, lookup_join(members, first, ["component_id"]).filter("_key <> _first"))
 
 
 @_few_texts_at_once

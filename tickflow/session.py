@@ -9,6 +9,8 @@ used; the library never invents a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,12 +45,34 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tickflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+# Folders that stage() made inside each open scratch_tables().
+_scratch: list[list[str]] = []
+
+
+def stage(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to a new shared working folder and read it back.
 
     Later steps start from the written files, so they neither repeat the work
-    nor see other rows after an executor is lost.
+    nor see other rows after an executor is lost. With ``keep``, the folder
+    outlives :func:`scratch_tables`.
     """
     path = new_work_dir(df.sparkSession, purpose)
+    if _scratch and not keep:
+        _scratch[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stage` writes inside, when the block ends.
+
+    What the block returns must not read them: stage it with ``keep``.
+    """
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for folder in _scratch.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
