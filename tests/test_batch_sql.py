@@ -39,6 +39,8 @@ CASES = [
     ("anomaly_first_alert", batch_sql.ANOMALY_FIRST_ALERT_SQL, ["stock", "stock_name", "start_date"]),
     ("quote_history_gaps", batch_sql.QUOTE_HISTORY_GAPS_SQL, ["stock", "first_missing"]),
     ("anomaly_alert_latency", batch_sql.ANOMALY_ALERT_LATENCY_SQL, ["stock", "stock_name", "start_date"]),
+    ("adjusted_anomaly_check", batch_sql.ADJUSTED_ANOMALY_CHECK_SQL, ["stock", "stock_name", "start_date"]),
+    ("live_anomaly_reconciliation", batch_sql.LIVE_ANOMALY_RECONCILIATION_SQL, ["stock", "stock_name", "start_date"]),
     ("latest_anomalies", batch_sql.LATEST_ANOMALIES_SQL, ["stock", "stock_name", "start_date"]),
     ("latest_anomaly_per_stock", batch_sql.LATEST_ANOMALY_PER_STOCK_SQL, ["stock"]),
     ("anomaly_episodes", batch_sql.ANOMALY_EPISODES_SQL, ["stock", "stock_name", "first_start"]),

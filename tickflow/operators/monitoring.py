@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.expressions import swing_ratio
 from tickflow.operators.joins import lookup_join
-from tickflow.operators.windows import WINDOW_KEY
+from tickflow.operators.windows import (
+    ANOMALY_COLUMNS,
+    WINDOW_KEY,
+    check_parameters,
+    explode_windows,
+    hopping_range,
+    threshold,
+)
+
+# Ratios closer than this are equal.
+SAME_RATIO = 1e-9
 
 # Arrival positions per block in which alerts look for the micro-batch that read them.
 BATCH_BLOCK = 10_000
@@ -73,3 +84,70 @@ def anomaly_alert_latency(first_alerts: DataFrame, live_batches: DataFrame) -> D
         .select(*alerts.columns, "_by.batch_id", "_by.published_at")
         .withColumn("latency_seconds", micros / F.lit(1e6))
     )
+
+
+def adjusted_anomaly_check(enriched: DataFrame, days: int = 3, percent: float = 40) -> DataFrame:
+    """Whether each price-swing anomaly is still one at prices adjusted for splits.
+
+    A quote's low and high are scaled by its adj_close / close; suspended days (a close of
+    0) don't count. Both the quoted and the adjusted extremes of every window come from one
+    aggregation, so the quotes are read once and no anomaly looks for its quotes again.
+    """
+    check_parameters(days, percent)
+    factor = F.when(F.col("close") > 0, F.col("adj_close") / F.col("close"))
+    rows = enriched.select(
+        "stock", "stock_name", "date", "low", "high",
+        (F.col("low") * factor).alias("_low"), (F.col("high") * factor).alias("_high"),
+    )
+    ranges = explode_windows(rows, days).groupBy(*WINDOW_KEY).agg(
+        swing_ratio(F.min("low"), F.max("high")).alias("high_low_diff"),
+        F.min("_low").alias("adjusted_low"),
+        F.max("_high").alias("adjusted_high"),
+    )
+    adjusted = swing_ratio(F.col("adjusted_low"), F.col("adjusted_high"))
+    return (
+        ranges.filter(F.col("high_low_diff") > threshold(percent))
+        .withColumn("adjusted_diff", adjusted)
+        .withColumn("confirmed", F.coalesce(F.col("adjusted_diff") > threshold(percent), F.lit(False)))
+    )
+
+
+def live_anomaly_reconciliation(
+    enriched: DataFrame, live_windows: DataFrame, days: int = 3, percent: float = 40
+) -> DataFrame:
+    """Which anomalies the live job missed or understated, and why.
+
+    ``enriched`` has all quotes with current names, ``live_windows`` the live job's view of
+    each quote and window, with low and high. Per anomaly, quotes can be lost in three ways:
+    they came after the window had closed (``late_quotes``), before their symbol was listed
+    (``unnamed_quotes``), or a rename split the window (``live_names`` above 1).
+    """
+    on_time = F.col("on_time")
+    by_name = live_windows.groupBy(*WINDOW_KEY).agg(
+        swing_ratio(F.min(F.when(on_time, F.col("low"))), F.max(F.when(on_time, F.col("high")))).alias("_diff"),
+        F.count_if(on_time).alias("_on_time"),
+        F.count(F.lit(1)).alias("_named"),
+    )
+    live = by_name.groupBy("stock", "start_date").agg(
+        F.max(F.when(F.col("_diff") > threshold(percent), F.col("_diff"))).alias("live_diff"),
+        F.sum(F.col("_named") - F.col("_on_time")).alias("late_quotes"),
+        F.sum("_named").alias("_named"),
+        F.count_if(F.col("_on_time") > 0).alias("live_names"),
+    )
+    anomalies = hopping_range(enriched, days).filter(F.col("high_low_diff") > threshold(percent))
+    found = anomalies.select(*ANOMALY_COLUMNS, "quotes").join(live, ["stock", "start_date"], "left")
+    status = (
+        F.when(F.col("live_diff").isNull(), "missed")
+        .when(F.col("live_diff") < F.col("high_low_diff") - SAME_RATIO, "understated")
+        .otherwise("equal")
+    )
+
+    def count(name: str):
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+
+    return found.select(
+        *WINDOW_KEY, "high_low_diff", "live_diff", status.alias("status"),
+        count("late_quotes").alias("late_quotes"),
+        (F.col("quotes") - count("_named")).alias("unnamed_quotes"),
+        count("live_names").alias("live_names"),
+    )

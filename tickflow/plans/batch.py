@@ -297,3 +297,15 @@ def anomaly_alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.anomaly_alert_latency(
         anomaly_first_alert(spark, data_dir), tables.live_batches(spark, data_dir)
     )
+
+
+def adjusted_anomaly_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price-swing anomalies, each checked against prices adjusted for splits."""
+    return monitoring.adjusted_anomaly_check(Feeds(spark, data_dir).enriched, DAYS, PERCENT)
+
+
+def live_anomaly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All anomalies against those of the live job, with what the live job lost."""
+    feeds = Feeds(spark, data_dir)
+    live = feeds.on_time_windows(keep=["low", "high"])
+    return monitoring.live_anomaly_reconciliation(feeds.enriched, live, DAYS, PERCENT)

@@ -401,3 +401,32 @@ SELECT stock, stock_name, start_date, first_seq, first_arrived_at, batch_id, pub
     (epoch_us(published_at) - epoch_us(first_arrived_at)) / 1e6 AS latency_seconds
 FROM published WHERE n = 1
 """
+
+ADJUSTED_ANOMALY_CHECK_SQL = FEED_STEPS_SQL + """
+SELECT a.stock, a.stock_name, a.start_date, a.high_low_diff,
+    min(q.low * q.adj_close / q.close) AS adjusted_low, max(q.high * q.adj_close / q.close) AS adjusted_high,
+    (max(q.high * q.adj_close / q.close) - min(q.low * q.adj_close / q.close))
+        / nullif(max(q.high * q.adj_close / q.close), 0) AS adjusted_diff,
+    coalesce((max(q.high * q.adj_close / q.close) - min(q.low * q.adj_close / q.close))
+        / nullif(max(q.high * q.adj_close / q.close), 0) > 0.4, false) AS confirmed
+FROM anomalies a
+LEFT JOIN enriched q ON q.stock = a.stock AND q.date >= a.start_date AND q.date < a.end_date AND q.close > 0
+GROUP BY a.stock, a.stock_name, a.start_date, a.high_low_diff
+"""
+
+LIVE_ANOMALY_RECONCILIATION_SQL = FEED_STEPS_SQL + """, causes AS (
+    SELECT a.stock, a.start_date,
+        count(w.seq) FILTER (NOT w.on_time) AS late_quotes,
+        count(*) FILTER (w.seq IS NULL) AS unnamed_quotes,
+        count(DISTINCT w.stock_name) FILTER (w.on_time) AS live_names
+    FROM anomalies a
+    JOIN enriched q ON q.stock = a.stock AND q.date >= a.start_date AND q.date < a.end_date
+    LEFT JOIN window_rows w ON w.seq = q.seq AND w.start_date = a.start_date
+    GROUP BY a.stock, a.start_date
+), live AS (SELECT stock, start_date, max(high_low_diff) AS live_diff FROM on_time_anomalies GROUP BY ALL)
+SELECT a.stock, a.stock_name, a.start_date, a.high_low_diff, l.live_diff,
+    CASE WHEN l.live_diff IS NULL THEN 'missed'
+         WHEN l.live_diff < a.high_low_diff - 1e-9 THEN 'understated' ELSE 'equal' END AS status,
+    c.late_quotes, c.unnamed_quotes, c.live_names
+FROM anomalies a JOIN causes c USING (stock, start_date) LEFT JOIN live l USING (stock, start_date)
+"""
