@@ -138,7 +138,7 @@ def learn_toxicity(
     max_terms: int = 1024,
     factors: int = 4,
     rounds: int = 200,
-    decay: float = 3e-4,
+    decay: float = 3e-3,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
