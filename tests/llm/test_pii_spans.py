@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
+
+import numpy as np
+import pytest
 
 from tickflow.llm.pii_spans import (
-    PATTERN_KINDS, SemiMarkovCrf, all_spans, find_personal_data, learn_spans, mask, mask_personal_data, pattern_spans,
+    KINDS, MAX_TOKENS, PATTERN_KINDS, Run, SemiMarkovCrf, all_spans, find_personal_data, learn_spans, mask,
+    mask_personal_data, pattern_spans,
 )
 
 PLAIN = {
@@ -39,7 +44,7 @@ def test_patterns_equal_a_plain_search():
 def people(rng, n):
     for i in range(n):
         phone = f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
-        yield i, f"of the {phone} and x{rng.randint(10, 99)}@mail{i}.example.com was 10.{i % 200}.3.4 in {rng.randint(1900, 2020)} or password=a{rng.randint(10**11, 10**12)}b9 end"
+        yield i, f"of the {phone} and x{rng.randint(10, 99)}@mail{i}.example.com was 10.{i % 200}.3.4 in {rng.randint(1900, 2020)} or token = \"{rng.getrandbits(160):040x}\" end"
 
 
 def test_model_adds_spans_and_keeps_the_plain_ones(documents):
@@ -57,6 +62,57 @@ def test_model_adds_spans_and_keeps_the_plain_ones(documents):
     assert masked[1] == "call <phone> in 1999" and masked[2] is None and masked[5] == "none"
 
 
+def test_credentials_are_told_by_what_stands_before_them(documents):
+    model = learn_spans(documents(list(people(random.Random(5), 80))))
+    value = "9c8b45435718dcc700c184a7e303cdc64c6a8f7f"
+    for text in (f'the token = "{value}" of', f"password={value}", f"x1 API_KEY: '{value}', y", f"my_secret = {value}."):
+        at = text.index(value)
+        assert (at, at + len(value), "secret") in all_spans(text, model)[1], text
+    for text in (f"fixed in {value} by", "the token = 12 of", "page = 1234 of 99", "on 2021-03-04 at 12:30"):
+        assert all_spans(text, model)[1] == [], text
+    # A credential that holds a card number is found whole.
+    text = 'token = "abcdef4111111111111111abcdef"'
+    assert mask(text, all_spans(text, model)[1]) == 'token = "<secret>"'
+
+
+def segmentations(n, kinds):
+    if n == 0:
+        yield []
+        return
+    for size in range(1, min(n, MAX_TOKENS) + 1):
+        for rest in segmentations(n - size, kinds):
+            for kind in range(kinds) if size == 1 else range(kinds - 1):
+                yield [*rest, (n - size, n, kind)]
+
+
+def test_model_equals_a_search_over_all_segmentations():
+    rng = np.random.default_rng(6)
+    parts = ["12", "a@b.example", "=", "token", "x9", "(555)", "+1", "--", '"a1b2c3d4e5f6g7"']
+    for _ in range(40):
+        model = SemiMarkovCrf()
+        model.weights, model.moves = rng.normal(size=model.weights.shape), rng.normal(size=model.moves.shape)
+        run = Run(" ".join(rng.choice(parts, size=4)))
+        seen = model.candidates(run)
+
+        def score(way):
+            kinds = [model.OTHER, *[kind for *_, kind in way]]
+            return sum(model.weights[k] @ seen[i, j] for i, j, k in way) + sum(model.moves[a, b] for a, b in zip(kinds, kinds[1:]))
+
+        ways = [(score(way), way) for way in segmentations(len(run), len(KINDS) + 1)]
+        best = max(ways, key=lambda w: w[0])[0]
+        # Tokens that look alike can give several best ways.
+        assert model.spans(run.text) in [
+            [(*run.core(i, j), KINDS[k]) for i, j, k in way if k != model.OTHER] for s, way in ways if s > best - 1e-9
+        ]
+
+
+@pytest.mark.parametrize("text", ["@" + "(" * 500_000, "a" * 500_000 + "@b.example 12", "a@" + "." * 500_000 + "@ 1", "a" * 500_000, "1(" * 200_000])
+def test_long_words_take_linear_time(text):
+    began = time.perf_counter()
+    all_spans(text, SemiMarkovCrf())
+    assert time.perf_counter() - began < 10
+
+
 def test_mask_joins_overlaps():
     assert mask("abcdefgh", [(1, 3, "card"), (2, 5, "phone"), (6, 7, "ip")]) == "a<card>f<ip>h"
 

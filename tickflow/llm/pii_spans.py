@@ -6,8 +6,9 @@ phone numbers without a country code and credentials. It scores whole candidate
 spans of up to ``MAX_TOKENS`` tokens, not single tokens, and picks the boundaries
 and kinds of all spans of a passage together by dynamic programming.
 
-Only tokens with a digit or an @ can belong to a span, so each run of such tokens
-is solved on its own; the words between them leave nothing to choose.
+Only words with a digit or an @ can hold personal data, so each run of such words
+is solved on its own, with the words just before it: ``token = "…"`` tells a
+credential from any other long value.
 """
 
 from __future__ import annotations
@@ -33,11 +34,23 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Seeds of the credentials: the value after a telling name, and access key ids.
-SECRET = re.compile(r"(?:password|passwd|token|secret|api_key)\s*=\s*\"?([A-Za-z0-9]{12,})|\b((?:AKIA|ASIA)[A-Z0-9]{16})\b")
+# Names that stand before a credential.
+SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "access_key")
 
-RUN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*(?:\s[^\s0-9@]*+[0-9@]\S*)*")
-CORE = re.compile(r"[A-Za-z0-9+(].*[A-Za-z0-9]|[A-Za-z0-9]", re.DOTALL)
+# Seeds of the credentials: the value after a telling name, and access key ids.
+SECRET = re.compile(
+    rf"(?:{'|'.join(SECRET_NAMES)})[\"']?\s*[=:]\s*[\"']?([A-Za-z0-9][A-Za-z0-9_/+.-]{{10,}}[A-Za-z0-9])"
+    r"|\b((?:AKIA|ASIA)[A-Z0-9]{16})\b",
+    re.IGNORECASE,
+)
+
+# Words with a digit or @, and up to two words before them.
+RUN = re.compile(
+    r"(?<!\S)(?:[^\s0-9@]++\s++){0,2}[^\s0-9@]*+[0-9@]\S*+(?:\s(?:[=:]\s)?[^\s0-9@]*+[0-9@]\S*+)*+"
+)
+TOKEN = re.compile(r"[^\s=:\"']+")
+FIRST = re.compile(r"[A-Za-z0-9+(]")
+LAST = re.compile(r"[A-Za-z0-9]")
 
 Span = tuple[int, int, str]
 
@@ -89,17 +102,20 @@ def span_text(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-def features(span: str) -> np.ndarray:
-    """What a candidate span looks like as a whole."""
+def features(span: str, before: str = "", assigned: bool = False) -> np.ndarray:
+    """What a candidate span looks like as a whole, after the word ``before`` and perhaps a = or colon."""
     digits = _digits(span)
     n, letters = len(digits), sum(c.isalpha() for c in span)
     words = span.split()
     parts = span.split(".")
+    name, _, domain = span.partition("@")
     plain = letters == 0 and "@" not in span
+    value = letters > 0 and n > 0 and "@" not in span and len(span) >= 12 and len(words) == 1
+    named = before.lower().endswith(SECRET_NAMES)
     return np.array(
         [
             1,
-            bool(re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\s@]+", span)),
+            bool(name) and "@" not in domain and "." in domain[1:-1] and len(words) == 1,
             "@" in span,
             plain and len(parts) == 4 and all(p.isdigit() and len(p) <= 3 for p in parts),
             plain and n < 9,
@@ -111,7 +127,10 @@ def features(span: str) -> np.ndarray:
             plain and "(" in span and ")" in span,
             plain and "-" in span,
             span.count("(") != span.count(")"),
-            letters > 0 and n > 0 and "@" not in span and len(span) >= 12 and len(words) == 1,
+            value,
+            value and named,
+            value and assigned,
+            letters > 0 and n == 0,
             letters > 0 and len(words) > 1,
             len(words) > 1,
             bool(re.search(r"[^A-Za-z0-9]", span)),
@@ -120,15 +139,33 @@ def features(span: str) -> np.ndarray:
     )
 
 
-def tokens(run: str) -> list[tuple[int, int]]:
-    """Bounds of the tokens of a run: between white space, and after a = or a quote."""
-    return [m.span() for m in re.finditer(r"[^\s=\"']+", run)]
+class Run:
+    """The tokens of a run, between white space, =, colons and quotes, and the spans they can form."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+        self.bounds = [m.span() for m in TOKEN.finditer(text)]
+        self.first, self.last = [], []
+        for start, end in self.bounds:
+            first, last = FIRST.search(text, start, end), LAST.search(text[start:end][::-1])
+            self.first.append(first and first.start())
+            self.last.append(last and end - last.start())
 
+    def __len__(self) -> int:
+        return len(self.bounds)
 
-def core(run: str, start: int, end: int) -> tuple[int, int]:
-    """A candidate's bounds without the punctuation around it."""
-    m = CORE.search(run, start, end)
-    return m.span() if m else (start, end)
+    def core(self, i: int, j: int) -> tuple[int, int]:
+        """Bounds of the tokens from ``i`` to before ``j`` without the punctuation around them."""
+        end = next((e for e in reversed(self.last[i:j]) if e is not None), None)
+        if end is None:
+            return self.bounds[i][0], self.bounds[j - 1][1]
+        return next(s for s in self.first[i:j] if s is not None), end
+
+    def features(self, i: int, j: int) -> np.ndarray:
+        """Features of the tokens from ``i`` to before ``j`` as one span."""
+        start, end = self.bounds[i - 1] if i else (0, 0)
+        between = self.text[end : self.bounds[i][0]]
+        return features(self.text[slice(*self.core(i, j))], self.text[max(start, end - 12) : end], "=" in between or ":" in between)
 
 
 class SemiMarkovCrf:
@@ -141,14 +178,10 @@ class SemiMarkovCrf:
         self.moves = np.zeros((len(KINDS) + 1, len(KINDS) + 1))
 
     @staticmethod
-    def candidates(run: str, bounds: list[tuple[int, int]]) -> dict[tuple[int, int], np.ndarray]:
+    def candidates(run: Run) -> dict[tuple[int, int], np.ndarray]:
         """Features of each candidate span, by its first token and the token after it."""
-        n = len(bounds)
-        return {
-            (i, j): features(run[slice(*core(run, bounds[i][0], bounds[j - 1][1]))])
-            for i in range(n)
-            for j in range(i + 1, min(i + MAX_TOKENS, n) + 1)
-        }
+        n = len(run)
+        return {(i, j): run.features(i, j) for i in range(n) for j in range(i + 1, min(i + MAX_TOKENS, n) + 1)}
 
     def _scores(self, seen: dict[tuple[int, int], np.ndarray]) -> dict[tuple[int, int], np.ndarray]:
         scores = {at: self.weights @ f for at, f in seen.items()}
@@ -188,11 +221,11 @@ class SemiMarkovCrf:
     def fit(self, examples: list[tuple[str, list[Span]]], rounds: int = 25, rate: float = 0.5) -> SemiMarkovCrf:
         """Raise the likelihood of labelled runs by gradient steps of falling size."""
         ready = []
-        for run, spans in examples:
-            bounds = tokens(run)
-            gold = labelled_segments(run, bounds, spans)
+        for text, spans in examples:
+            run = Run(text)
+            gold = labelled_segments(run, spans)
             if gold:
-                ready.append((self.candidates(run, bounds), len(bounds), gold))
+                ready.append((self.candidates(run), len(run), gold))
         past = [np.full_like(self.weights, 1e-6), np.full_like(self.moves, 1e-6)]
         for _ in range(rounds):
             for seen, n, gold in ready:
@@ -202,10 +235,10 @@ class SemiMarkovCrf:
                     value += rate * step / np.sqrt(squares)
         return self
 
-    def spans(self, run: str) -> list[Span]:
+    def spans(self, text: str) -> list[Span]:
         """The spans of the most likely segmentation."""
-        bounds = tokens(run)
-        n = len(bounds)
+        run = Run(text)
+        n = len(run)
         best = [np.full(self.OTHER + 1, -np.inf) for _ in range(n + 1)]
         best[0][self.OTHER] = 0
         back: list[dict[int, tuple[int, int]]] = [{} for _ in range(n + 1)]
@@ -213,7 +246,7 @@ class SemiMarkovCrf:
             arrive = best[i][:, None] + self.moves
             came, value = arrive.argmax(axis=0), arrive.max(axis=0)
             for j in range(i + 1, min(i + MAX_TOKENS, n) + 1):
-                score = value + self.weights @ features(run[slice(*core(run, bounds[i][0], bounds[j - 1][1]))])
+                score = value + self.weights @ run.features(i, j)
                 if j - i > 1:
                     score[self.OTHER] = -np.inf
                 for kind in np.flatnonzero(score > best[j]):
@@ -223,18 +256,18 @@ class SemiMarkovCrf:
         while j:
             i, previous = back[j][kind]
             if kind != self.OTHER:
-                found.append((*core(run, bounds[i][0], bounds[j - 1][1]), KINDS[kind]))
+                found.append((*run.core(i, j), KINDS[kind]))
             j, kind = i, previous
         return found[::-1]
 
 
-def labelled_segments(run: str, bounds: list[tuple[int, int]], spans: list[Span]) -> list[tuple[int, int, int]]:
+def labelled_segments(run: Run, spans: list[Span]) -> list[tuple[int, int, int]]:
     """The segmentation that known spans give; none if a span cuts a candidate's core."""
     out, i = [], 0
     by_start = {start: (end, kind) for start, end, kind in spans}
-    while i < len(bounds):
-        for j in range(i + 1, min(i + MAX_TOKENS, len(bounds)) + 1):
-            start, end = core(run, bounds[i][0], bounds[j - 1][1])
+    while i < len(run):
+        for j in range(i + 1, min(i + MAX_TOKENS, len(run)) + 1):
+            start, end = run.core(i, j)
             if by_start.get(start, (None,))[0] == end:
                 out.append((i, j, KINDS.index(by_start[start][1])))
                 i = j
@@ -246,29 +279,47 @@ def labelled_segments(run: str, bounds: list[tuple[int, int]], spans: list[Span]
 
 
 def training_runs(text: str) -> Iterator[tuple[str, list[Span]]]:
-    """Labelled runs of a text: seeds as spans, and phone numbers also without country code."""
+    """Labelled runs of a text, with seeds as spans.
+
+    Phone numbers also stand without their country code, and credentials without their
+    name, where they are any other value, such as the id of a commit.
+    """
     for m in RUN.finditer(text):
         run = m.group()
-        spans = [s for s in pattern_spans(run)]
-        spans += [(*m.span(m.lastindex), "secret") for m in SECRET.finditer(run)]
+        secrets = [(*m.span(m.lastindex), "secret") for m in SECRET.finditer(run)]
+        spans = [s for s in pattern_spans(run) if not any(a < s[1] and s[0] < b for a, b, _ in secrets)] + secrets
         spans = [s for s in spans if not any(o != s and o[0] < s[1] and s[0] < o[1] for o in spans)]
         yield run, sorted(spans)
         for start, end, kind in spans:
             national = re.sub(r"^\+[0-9]+[ .-]+", "", run[start:end])
             if kind == "phone" and len(national) < end - start:
                 yield national, [(0, len(national), kind)]
+            elif kind == "secret" and not run.startswith(("AKIA", "ASIA"), start):
+                yield f"of {run[start:end]}", []
 
 
-def learn_spans(docs: DataFrame, sample_rows: int = 800, id_col: str = "doc_id", text_col: str = "text") -> SemiMarkovCrf:
-    """Fit the model on at most ``sample_rows`` texts with a digit or @, chosen by a hash of their id."""
-    sample = (
-        docs.filter(F.col(text_col).rlike("[0-9@]"))
-        .select(F.xxhash64(id_col).alias("h"), F.regexp_extract_all(text_col, F.lit(f"({RUN.pattern})"), F.lit(1)).alias("r"))
-        .orderBy("h", "r")
-        .limit(sample_rows)
-        .collect()
-    )
-    return SemiMarkovCrf().fit([x for row in sample for run in row["r"] if len(run) < 200 for x in training_runs(run)])
+def learn_spans(
+    docs: DataFrame, sample_rows: int = 800, longest_run: int = 200, id_col: str = "doc_id", text_col: str = "text"
+) -> SemiMarkovCrf:
+    """Fit the model on a sample of the texts.
+
+    The sample holds the runs of at most ``sample_rows`` texts with a digit or @, chosen by a
+    hash of their id, and the credentials of as many texts that hold one, as these are rare. Runs of
+    ``longest_run`` characters or more are left out, as they are mostly tables of numbers.
+    """
+    runs = F.regexp_extract_all(text_col, F.lit(f"({RUN.pattern})"), F.lit(1))
+    examples = []
+    for telling in ("[0-9@]", f"(?i){SECRET.pattern}"):
+        sample = (
+            docs.filter(F.col(text_col).rlike(telling))
+            .select(F.xxhash64(id_col).alias("h"), runs.alias("r"))
+            .orderBy("h", "r")
+            .limit(sample_rows)
+            .collect()
+        )
+        chosen = [run for row in sample for run in row["r"] if len(run) < longest_run and re.search(telling, run)]
+        examples += [x for run in chosen for x in training_runs(run)]
+    return SemiMarkovCrf().fit(examples)
 
 
 def find_personal_data(
@@ -328,7 +379,10 @@ def mask(text: str, spans: list[Span]) -> str:
 
 
 def all_spans(text: str, model: SemiMarkovCrf) -> tuple[list[Span], list[Span]]:
-    """The spans of the patterns, and these with the ones that the model adds."""
+    """The spans of the patterns, and these with the ones that the model adds.
+
+    An added span overlaps none of the patterns', but a credential may hold some whole.
+    """
     base = pattern_spans(text)
     if not MARK.search(text):
         return base, base
@@ -338,7 +392,8 @@ def all_spans(text: str, model: SemiMarkovCrf) -> tuple[list[Span], list[Span]]:
     for m in RUN.finditer(text):
         for start, end, kind in model.spans(m.group()):
             start, end = start + m.start(), end + m.start()
-            before = bisect_left(starts, end)
-            if not before or reach[before - 1] <= start:
+            before, until = bisect_left(starts, start), bisect_left(starts, end)
+            apart = not before or reach[before - 1] <= start
+            if apart and (before == until or (kind == "secret" and reach[until - 1] <= end)):
                 added.append((start, end, kind))
     return base, sorted([*base, *added], key=lambda s: (s[0], KINDS.index(s[2])))
