@@ -1,12 +1,13 @@
-"""Reports on the feeds and the live job: missing history and late alerts."""
+"""Reports on the feeds and the live job: missing history, late alerts and lines never published."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.expressions import swing_ratio
 from tickflow.operators.joins import lookup_join
+from tickflow.operators.quotes import data_lines, is_valid_quote
 from tickflow.operators.windows import (
     ANOMALY_COLUMNS,
     WINDOW_KEY,
@@ -19,7 +20,7 @@ from tickflow.operators.windows import (
 # Ratios closer than this are equal.
 SAME_RATIO = 1e-9
 
-# Arrival positions per block in which alerts look for the micro-batch that read them.
+# Arrival positions per block in which quotes look for the micro-batches that read them.
 BATCH_BLOCK = 10_000
 
 
@@ -54,6 +55,74 @@ def quote_history_gaps(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _block_of(seq: str) -> Column:
+    return F.floor(F.col(seq) / F.lit(BATCH_BLOCK))
+
+
+def _published_by_block(live_batches: DataFrame) -> DataFrame:
+    """The micro-batches that were published, once for each block of positions they read from."""
+    return live_batches.filter(F.col("published_at").isNotNull()).select(
+        "batch_id", "published_at", "from_seq", "to_seq",
+        F.explode(F.sequence(_block_of("from_seq"), _block_of("to_seq"))).alias("_block"),
+    )
+
+
+def _with_times_published(lines: DataFrame, live_batches: DataFrame) -> DataFrame:
+    """Data lines with ``times_published`` and ``_piece``.
+
+    A piece starts where a block or a micro-batch starts or ends, so all its lines were
+    published equally often. Lines find their micro-batches in a short list per block.
+    """
+    read = _published_by_block(live_batches).groupBy("_block").agg(
+        F.collect_list(F.struct("from_seq", "to_seq")).alias("_read")
+    )
+    placed = lookup_join(data_lines(lines).withColumn("_block", _block_of("seq")), read, ["_block"], "left")
+    seq = F.col("seq")
+    covering = F.filter("_read", lambda b: seq.between(b["from_seq"], b["to_seq"]))
+    edges = F.flatten(F.transform("_read", lambda b: F.array(b["from_seq"], b["to_seq"] + 1)))
+    return placed.withColumns({
+        "times_published": F.when(F.col("_read").isNull(), 0).otherwise(F.size(covering)).cast("bigint"),
+        "_piece": F.greatest(F.col("_block") * BATCH_BLOCK, F.array_max(F.filter(edges, lambda edge: edge <= seq))),
+    }).drop("_read", "_block")
+
+
+def unpublished_lines(lines: DataFrame, live_batches: DataFrame) -> DataFrame:
+    """The data lines that no published micro-batch read, in the columns of ``lines``."""
+    counted = _with_times_published(lines, live_batches)
+    return counted.filter("times_published = 0").select(*lines.columns)
+
+
+def live_run_coverage(lines: DataFrame, live_batches: DataFrame) -> DataFrame:
+    """Ranges of quote lines that a live run never published, or published more than once.
+
+    A range holds neighbouring data lines of a file that were published equally often;
+    ``quotes`` counts those that can change a result. Lines are first reduced to pieces
+    between the ends of micro-batches, so a file costs a few rows however long it is.
+    """
+    valid = is_valid_quote(F.col("line"), F.split(F.col("line"), ",", -1))
+    pieces = (
+        _with_times_published(lines.select("src_file", "seq", "line_no", "line"), live_batches)
+        .groupBy("src_file", "_piece", "times_published")
+        .agg(
+            F.min("seq").alias("from_seq"), F.max("seq").alias("to_seq"),
+            F.count(F.lit(1)).alias("lines"), F.count_if(valid).alias("quotes"),
+        )
+    )
+    in_file = Window.partitionBy("src_file").orderBy("from_seq")
+    changed = ~F.col("times_published").eqNullSafe(F.lag("times_published").over(in_file))
+    return (
+        pieces.withColumn("_changed", changed.cast("int"))
+        .withColumn("_range", F.sum("_changed").over(in_file))
+        .filter("times_published <> 1")
+        .groupBy("src_file", "_range", "times_published")
+        .agg(
+            F.min("from_seq").alias("from_seq"), F.max("to_seq").alias("to_seq"),
+            F.sum("lines").alias("lines"), F.sum("quotes").alias("quotes"),
+        )
+        .select("src_file", "from_seq", "to_seq", "times_published", "lines", "quotes")
+    )
+
+
 def anomaly_alert_latency(first_alerts: DataFrame, live_batches: DataFrame) -> DataFrame:
     """Per alert, when the live job first published it and how long after its quote arrived.
 
@@ -61,16 +130,10 @@ def anomaly_alert_latency(first_alerts: DataFrame, live_batches: DataFrame) -> D
     it; batches and alerts meet in blocks of positions. An alert that no batch published
     has nulls.
     """
-    block = F.lit(BATCH_BLOCK)
-    batches = live_batches.filter(F.col("published_at").isNotNull()).select(
-        "batch_id", "published_at", "from_seq", "to_seq",
-        F.explode(
-            F.sequence(F.floor(F.col("from_seq") / block), F.floor(F.col("to_seq") / block))
-        ).alias("_block"),
-    )
+    batches = _published_by_block(live_batches)
     alerts = first_alerts.select(*WINDOW_KEY, "first_seq", "first_arrived_at")
     published = (
-        alerts.withColumn("_block", F.floor(F.col("first_seq") / block))
+        alerts.withColumn("_block", _block_of("first_seq"))
         .join(batches, "_block")
         .filter(F.col("first_seq").between(F.col("from_seq"), F.col("to_seq")))
         .groupBy(*WINDOW_KEY)

@@ -430,3 +430,18 @@ SELECT a.stock, a.stock_name, a.start_date, a.high_low_diff, l.live_diff,
     c.late_quotes, c.unnamed_quotes, c.live_names
 FROM anomalies a JOIN causes c USING (stock, start_date) LEFT JOIN live l USING (stock, start_date)
 """
+
+LIVE_RUN_COVERAGE_SQL = FEED_STEPS_SQL + """, counted AS (
+    SELECT q.seq, q.src_file, q.reason, count(b.batch_id) AS times_published
+    FROM parsed_quotes q
+    LEFT JOIN live_batches b ON q.seq BETWEEN b.from_seq AND b.to_seq AND b.published_at IS NOT NULL
+    GROUP BY ALL
+), ranges AS (
+    SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY seq)
+        - row_number() OVER (PARTITION BY src_file, times_published ORDER BY seq) AS range
+    FROM counted
+)
+SELECT src_file, min(seq) AS from_seq, max(seq) AS to_seq, times_published, count(*) AS lines,
+    count(*) FILTER (reason IS NULL) AS quotes
+FROM ranges WHERE times_published <> 1 GROUP BY src_file, times_published, range
+"""

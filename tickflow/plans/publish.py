@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import documents as do
+from tickflow.operators import monitoring
 from tickflow.operators import quotes as qu
 from tickflow.operators import symbols as sy
 from tickflow.operators.scans import Measure, running_aggregates
 from tickflow.plans import batch
 from tickflow.plans.batch import DAYS, PERCENT, Feeds
 from tickflow.session import checkpoint_root, stage
-from tickflow.sources import topics
+from tickflow.sources import tables, topics
 from tickflow.sources.storage import VersionedTable, qualified
 
 QUARANTINE_COLUMNS = ["seq", "src_file", "line_no", "line", "reason"]
@@ -73,6 +74,14 @@ def load_symbol_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(spark, names, job_folder(spark, "symbol_names", data_dir))
 
 
+def live_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live run missed or repeated; the missed lines are written, in order, to be read again."""
+    lines, runs = tables.quote_lines(spark, data_dir), tables.live_batches(spark, data_dir)
+    missed = monitoring.unpublished_lines(lines, runs).orderBy("seq")
+    publish_table(spark, missed, job_folder(spark, "unpublished_lines", data_dir))
+    return monitoring.live_run_coverage(lines, runs)
+
+
 def monthly_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly summary table (current names) and return it."""
     return publish_table(
