@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from tickflow.llm.page_template import extract_main_text, main_text
 
 PAGES = "page_id bigint, url string, html string, text string"
@@ -67,5 +71,24 @@ def test_broken_pages():
     assert main_text("a < b <i>c</i>d", None) == "a < b cd"
 
 
+def test_tags_are_read_as_browsers_do():
+    for page, want in (
+        ("<a href=/o'neil>O'Neil</a> <i title='a>b'>says</i>", "O'Neil says"),
+        ('<p title="5" 6">text', "text"),
+        ("<p class = 'x' data-id=ad>a</p><p class=>b</p>", "a b"),
+        ("<p class=alert-level>Level 3.</p><p id=share-price>5 euros.</p>", "Level 3. 5 euros."),
+        ("<p>a</p><div class='x comment-list'>b</div><div id=cookie_notice>c</div><ul class=site-nav>d</ul>", "a"),
+        ("<p>a</p><p never closed", "a"),
+    ):
+        assert main_text(page, None) == want, page
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!a ", "<a b='", '<a b="x" \'', "<", "</a", "<script ", "<a =", "<!-- "])
+def test_a_long_page_of_open_tags_takes_linear_time(part):
+    began = time.perf_counter()
+    main_text(part * (1_000_000 // len(part)), None)
+    assert time.perf_counter() - began < 10
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0

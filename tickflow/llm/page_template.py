@@ -20,6 +20,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -29,21 +30,24 @@ from pyspark.sql import functions as F
 from tickflow.operators.joins import lookup_join
 from tickflow.session import stage
 
+# Hosts with fewer different pages keep texts that stand on all of them.
 MIN_PAGES = 5
 MIN_SUPPORT = 0.5
 
 # Share of a container's text that a smaller one must hold to replace it.
 MAIN_SHARE = 0.8
 
+# As in browsers, a quote only opens a value right after a =, and a tag that never ends takes the rest.
+ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+|[^>=])*+"
 PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?][^>]*>"
+    rf"|<(script|style|noscript|template|svg|iframe|textarea|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({ATTRIBUTES})(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
     r"|([^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
-NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"(?<![^\s\"'/])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -54,7 +58,7 @@ CONTAINERS = frozenset("html body main article section div td center".split())
 # Further elements that may stand around a page's whole content or a fixed part of it.
 HOLDERS = CONTAINERS | frozenset("form table ul ol dl".split())
 
-# Elements that seldom belong to an article, and words in class, id or role that say the same.
+# Elements that seldom belong to an article, and words of classes, ids and roles that say the same.
 ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
 # Ends the step of such an element in a path.
 ASIDE_MARK = "!"
@@ -64,6 +68,18 @@ ASIDE_WORDS = frozenset(
     " cookies consent gdpr popup modal newsletter subscribe signup login search share sharing social comment"
     " comments disqus replies respond pagination pager".split()
 )
+# Words that say nothing about the content, as in site-nav or comment-list.
+PLACE_WORDS = frozenset(
+    "area bar block bottom box button buttons column container group inner item items left link links list outer"
+    " page panel right row section site slot top unit user wrap wrapper".split()
+)
+
+
+@lru_cache(maxsize=10_000)
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role as a whole names something beside an article, as ad-slot but not ad-free does."""
+    words = {w for w in re.split(r"[^a-z]+", name.lower()) if w}
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | PLACE_WORDS
 
 
 def pieces(page: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -94,9 +110,9 @@ def pieces(page: str) -> Iterator[tuple[str, str, bool, str]]:
             labels = [(k.lower(), a or b or c) for k, a, b, c in NAMES.findall(attributes)] if attributes else []
             classes = ".".join(sorted(v.replace("/", "_") for k, vs in labels if k == "class" for v in vs.split()))
             opened = f"{stack[-1][1] if stack else ''}/{name}{'.' if classes else ''}{classes}"
-            words = {w for _, v in labels for w in re.split(r"[^a-z]+", v.lower())}
+            named = any(names_aside(v) for _, vs in labels for v in vs.split())
             outside = name == "header" and "/article" not in opened and "/main" not in opened
-            if (name in ASIDE or outside or words & ASIDE_WORDS) and name not in ("html", "body"):
+            if (name in ASIDE or outside or named) and name not in ("html", "body"):
                 opened += ASIDE_MARK
             if name not in VOID and not attributes.endswith("/"):
                 stack.append((name, opened))
