@@ -38,5 +38,23 @@ def test_matches_all_pairs(spark, monkeypatch):
     assert sum(n for _, n, _, _ in want) > 1000
 
 
+def test_writes_each_vector_to_one_block(spark, monkeypatch):
+    monkeypatch.setattr(metric_join, "CELL_ROWS", 60)
+    monkeypatch.setattr(metric_join, "BLOCK_ROWS", 20)
+    written = {}
+
+    def stage(df, purpose):
+        written[purpose] = metric_join_stage(df, purpose)
+        return written[purpose]
+
+    metric_join_stage = metric_join.stage
+    monkeypatch.setattr(metric_join, "stage", stage)
+    vectors = np.random.default_rng(5).normal(size=(400, 16))
+    near_vectors(spark.createDataFrame([(i, v.tolist(), 1, "x") for i, v in enumerate(vectors)], VECTORS)).collect()
+    assert written["vector-cells"].count() == 400
+    blocks = written["vector-blocks"].collect()
+    assert len(blocks) > 15 and sorted(i for b in blocks for i in b["_reps"]) == list(range(400))
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], VECTORS)).count() == 0

@@ -2,11 +2,14 @@
 
 Unit vectors with cosine c lie sqrt(2 - 2c) apart, so a cosine threshold is a
 radius. Pivots split the space into cells. A vector belongs to the cell of its
-nearest pivot and visits every cell whose members could lie within the radius:
+nearest pivot and reaches every cell whose members could lie within the radius:
 by the triangle inequality, a member of another cell is at least as far away as
-the plane halfway between the two pivots, and no nearer than its distance to
-that cell's pivot less the cell's own radius. Each cell then finds the
-neighbours of its members on its own, in blocks of bounded size.
+the plane halfway between the two pivots. The vectors of a cell are packed into
+blocks of bounded size, and two blocks are compared if each reaches the other's cell.
+
+Each vector is written to one block only. Tasks read pairs of partitions of the
+blocks where they lie, so that what is written grows with the number of vectors,
+though the comparisons grow with its square where the pivots rule out little.
 """
 
 from __future__ import annotations
@@ -21,12 +24,17 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.ball_tree import usable_vector
 from tickflow.llm.components import components
+from tickflow.llm.slices import batches_of
+from tickflow.operators.joins import lookup_join
 from tickflow.session import stage
 
 CELL_ROWS = 4096
 MAX_PIVOTS = 1024
 BLOCK_ROWS = 1024
 
+# Pairs of blocks that go to a Python worker at once.
+PAIR_ROWS = 8
+
 # Slack for rounding in distances; pairs are decided by their cosine alone.
 SLACK = 1e-6
 
@@ -70,19 +78,17 @@ def near_vectors(
     rows = vectors.select(
         F.col(id_col).cast("bigint").alias("_id"),
         F.col(group_col).alias("_group"),
-        F.when(
-            usable_vector(F.col(vector_col)) & F.exists(vector_col, lambda x: x != 0),
-            F.transform(vector_col, lambda x: x.cast("double")),
-        ).alias("_v"),
+        F.when(usable_vector(F.col(vector_col)) & F.exists(vector_col, lambda x: x != 0), F.col(vector_col)).alias("_v"),
     )
     usable = rows.filter("_id IS NOT NULL AND _group IS NOT NULL AND _v IS NOT NULL")
     distinct = stage(
         usable.groupBy("_group", "_v").agg(F.min("_id").alias("_rep"), F.count("*").alias("_copies")),
         "distinct-vectors",
     )
-    # Groups are compared on their own, so the largest one sets how many cells are worth their replicas.
-    largest = distinct.groupBy("_group").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
-    wanted = min(MAX_PIVOTS, largest // CELL_ROWS + 1)
+    # Each group has as many cells as its size is worth.
+    cells = F.least(F.lit(MAX_PIVOTS), F.floor(F.count("*") / CELL_ROWS) + 1).cast("int")
+    groups = stage(distinct.groupBy("_group").agg(cells.alias("_cells")), "vector-groups")
+    wanted = groups.agg(F.coalesce(F.max("_cells"), F.lit(0))).first()[0]
     sample = distinct.orderBy(F.xxhash64("_v")).select("_v").limit(wanted).collect()
     pivots: dict[int, np.ndarray] = {}
     for size in {len(r["_v"]) for r in sample}:
@@ -90,11 +96,12 @@ def near_vectors(
     reach = float(np.sqrt(max(0.0, 2 - 2 * min_cosine))) + SLACK
 
     def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for the cell of each vector and one for each cell it visits."""
+        """Each vector at length 1, with its cell and the cells that it reaches."""
         for batch in batches:
-            values = batch["_v"].to_pylist()
-            row, cell, member = [], [], []
-            sizes = np.array([len(v) for v in values], dtype=np.int64)
+            values, limits = batch["_v"].to_pylist(), batch["_cells"].to_numpy()
+            sizes = np.array([len(v) for v in values], dtype=np.int32)
+            units, reached = [b""] * len(values), [b""] * len(values)
+            cell = np.zeros(len(values), dtype=np.int32)
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
                 at = pivots.get(int(size))
@@ -102,75 +109,106 @@ def near_vectors(
                     at = np.eye(1, size)
                 unit = unit_rows([values[i] for i in own])
                 squared = np.maximum(0, 2 - 2 * unit @ at.T)
+                squared[np.arange(len(at)) >= limits[own][:, None]] = np.inf
                 home = squared.argmin(axis=1)
                 between = np.sqrt(np.maximum(0, 2 - 2 * at @ at.T))[home]
                 # Distance to the plane between the home pivot and each other pivot.
                 gap = squared - squared[np.arange(len(own)), home][:, None]
-                visits = gap <= 2 * between * reach + SLACK
-                visits[np.arange(len(own)), home] = True
-                r, c = np.nonzero(visits)
-                row.append(own[r])
-                cell.append(c)
-                member.append(c == home[r])
-            row, cell, member = (np.concatenate(x) if x else np.empty(0, int) for x in (row, cell, member))
-            taken = batch.take(pa.array(row, pa.int64()))
+                reaches = gap <= 2 * between * reach + SLACK
+                reaches[np.arange(len(own)), home] = True
+                cell[own] = home
+                for i, u, r in zip(own, unit, reaches):
+                    units[i], reached[i] = u.tobytes(), r.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(cell, pa.int32()), pa.array(member, pa.bool_())],
-                [*batch.schema.names, "_cell", "_member"],
+                [batch["_group"], batch["_rep"], batch["_copies"], pa.array(sizes), pa.array(cell),
+                 pa.array(units, pa.binary()), pa.array(reached, pa.binary())],
+                ["_group", "_rep", "_copies", "_size", "_cell", "_unit", "_reached"],
             )
 
     group_type = rows.schema["_group"].dataType.simpleString()
     placed = stage(
-        distinct.mapInArrow(
-            by_cell, f"_group {group_type}, _v array<double>, _rep bigint, _copies bigint, _cell int, _member boolean"
-        ).withColumn("_size", F.size("_v")),
+        lookup_join(distinct, groups, ["_group"]).select("_group", "_v", "_rep", "_copies", "_cells").mapInArrow(
+            by_cell,
+            f"_group {group_type}, _rep bigint, _copies bigint, _size int, _cell int, _unit binary, _reached binary",
+        ),
         "vector-cells",
     )
 
-    # Blocks of bounded size within a cell; every block of members meets every block of the cell.
+    def packed(block: pd.DataFrame) -> pd.DataFrame:
+        """The vectors of a block in one row, with the cells that any of them reaches."""
+        reached = np.array([np.frombuffer(r, dtype=bool) for r in block["_reached"]]).any(axis=0)
+        first = block.iloc[0]
+        return pd.DataFrame({
+            "_group": [first["_group"]], "_size": [first["_size"]], "_cell": [first["_cell"]],
+            "_block": [f"{first['_cell']}/{first['_block']}"], "_reached": [reached],
+            "_reps": [block["_rep"].to_numpy()], "_copies": [block["_copies"].to_numpy()],
+            "_units": [b"".join(block["_unit"])],
+        })
+
     cell_key = ["_group", "_size", "_cell"]
-    blocks = placed.groupBy(*cell_key).agg((F.floor(F.count("*") / BLOCK_ROWS) + 1).alias("_blocks"))
-    blocked = placed.join(blocks, cell_key).withColumn("_block", F.pmod(F.xxhash64("_rep"), F.col("_blocks")))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))
-    probes = blocked.filter("_member").withColumnRenamed("_block", "_probe").withColumn("_block", every)
-    held = blocked.toDF(*blocked.columns).withColumn("_probe", every)
-
-    def linked(probe: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        """Rows linked to each probe, and the smallest id both sides reach here."""
-        if not len(probe) or not len(inside):
-            return pd.DataFrame({"_rep": [], "_links": [], "_least": []}, dtype="int64")
-        near = unit_rows(list(probe["_v"])) @ unit_rows(list(inside["_v"])).T >= min_cosine
-        ours, theirs = probe["_rep"].to_numpy(), inside["_rep"].to_numpy()
-        same = ours[:, None] == theirs[None, :]
-        near |= same
-        links = near @ inside["_copies"].to_numpy()
-        left, right = least_linked(near, ours, theirs)
-        met = near.any(axis=0) & (right != theirs)
-        return pd.DataFrame(
-            {
-                "_rep": np.concatenate([ours, theirs[met]]),
-                "_links": np.concatenate([links, np.zeros(met.sum(), dtype=np.int64)]),
-                "_least": np.concatenate([left, right[met]]),
-            }
-        )
-
-    pair_key = [*cell_key, "_probe", "_block"]
-    found = stage(
-        probes.groupBy(*pair_key)
-        .cogroup(held.groupBy(*pair_key))
-        .applyInPandas(linked, "_rep bigint, _links bigint, _least bigint"),
-        "vector-links",
+    counts = stage(
+        placed.groupBy(*cell_key).agg((F.floor(F.count("*") / BLOCK_ROWS) + 1).alias("_blocks")), "cell-blocks"
+    )
+    numbered = lookup_join(placed, counts, cell_key).withColumn("_block", F.pmod(F.xxhash64("_rep"), F.col("_blocks")))
+    blocks = stage(
+        numbered.groupBy(*cell_key, "_block").applyInPandas(
+            packed,
+            f"_group {group_type}, _size int, _cell int, _block string, _reached array<boolean>, "
+            "_reps array<bigint>, _copies array<bigint>, _units binary",
+        ),
+        "vector-blocks",
     )
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The vectors of two blocks that have links there: their number, and the smallest id that they reach."""
+        for batch in batches:
+            for row in range(batch.num_rows):
+                size = batch["_size"][row].as_py()
+                sides = []
+                for side in "ab":
+                    units = np.frombuffer(batch[f"_units_{side}"][row].as_buffer(), dtype=np.float64).reshape(-1, size)
+                    sides.append((units, *(batch[f"{c}_{side}"][row].values.to_numpy() for c in ("_reps", "_copies"))))
+                (ours, our_reps, our_copies), (theirs, their_reps, their_copies) = sides
+                near = ours @ theirs.T >= min_cosine
+                same_block = batch["_same"][row].as_py()
+                if same_block:
+                    np.fill_diagonal(near, False)
+                left, right = near.any(axis=1), near.any(axis=0)
+                if not left.any():
+                    continue
+                near = near[left][:, right]
+                least, their_least = least_linked(near, our_reps[left], their_reps[right])
+                found = [(our_reps[left], near @ their_copies[right], least)]
+                if not same_block:
+                    found.append((their_reps[right], our_copies[left] @ near, their_least))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(c)) for c in zip(*found)], ["_rep", "_links", "_least"]
+                )
+
+    a, b = (blocks.select(*[F.col(c).alias(f"{c}_{side}") for c in blocks.columns]) for side in "ab")
+    # A nested loop over pairs of partitions, as a shuffle would copy each block for every other one.
+    pairs = a.join(
+        b.hint("shuffle_replicate_nl"),
+        (F.col("_group_a") == F.col("_group_b")) & (F.col("_size_a") == F.col("_size_b"))
+        & (F.col("_block_a") <= F.col("_block_b"))
+        & F.get("_reached_a", F.col("_cell_b")) & F.get("_reached_b", F.col("_cell_a")),
+    ).select(
+        F.col("_size_a").alias("_size"), (F.col("_block_a") == F.col("_block_b")).alias("_same"),
+        *[f"{c}_{side}" for side in "ab" for c in ("_reps", "_copies", "_units")],
+    )
+    with batches_of(spark, PAIR_ROWS):
+        found = stage(pairs.mapInArrow(linked, "_rep bigint, _links bigint, _least bigint"), "vector-links")
     reached = components(found.select("_rep", "_least"))
     per_vector = (
         found.groupBy("_rep")
-        .agg(F.sum("_links").alias("_links"))
+        .agg(F.sum("_links").alias("_others"))
         .join(reached.withColumnRenamed("node", "_rep"), "_rep", "left")
-        .select("_rep", "_links", F.coalesce("component", "_rep").alias("_component"))
     )
-    members = usable.join(
-        distinct.join(per_vector, "_rep").select("_group", "_v", "_links", "_component"), ["_group", "_v"]
-    ).select("_id", (F.col("_links") - 1).alias("_links"), "_component")
+    links = F.coalesce("_others", F.lit(0)) + F.col("_copies") - 1
+    of_distinct = distinct.join(per_vector, "_rep", "left").select(
+        "_group", "_v", links.alias("_links"), F.coalesce("component", "_rep").alias("_component")
+    )
+    members = usable.join(of_distinct, ["_group", "_v"]).select("_id", "_links", "_component")
     alone = rows.filter("_id IS NULL OR _group IS NULL OR _v IS NULL").select(
         "_id", F.lit(0).cast("bigint").alias("_links"), F.col("_id").alias("_component")
     )
