@@ -199,3 +199,11 @@ def test_reads_open_no_folder_below_the_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "complete_attempts", lambda s, path: opened.append(path) or check(s, path))
     assert {tuple(r) for r in index.current().collect()} == {(0, 0), (1, 3), (2, 2), (3, 3)}
     assert not [p for p in opened if "batch_id=" in p and int(p[-12:]) <= 2]
+
+
+def test_small_file_is_numbered_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("header\n" + "".join(f"line {i}\n" for i in range(50)))
+    raw = spark.read.text(str(tmp_path), lineSep="\n")
+    numbered = files.number_lines(raw, f"file:{tmp_path}", one_task=True)
+    assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, numbered.collect())) == [("a.csv", i + 2, f"line {i}") for i in sorted(range(50))]
