@@ -68,3 +68,9 @@ def test_joins_fall_back_to_shuffle_above_the_limit(spark, sf001):
             assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_sweep_shuffles_days_not_windows(spark, sf001):
+    assert "start_date" not in _plan(batch.anomaly_parameter_sweep(spark, sf001))
+    exchanges = [line for line in _plan(batch.anomaly_parameter_sweep(spark, sf001)).splitlines() if "Exchange" in line]
+    assert not any("days" in line and "stock_name" in line for line in exchanges)
