@@ -128,3 +128,13 @@ def test_cutting_a_topic_backlog_loses_no_quotes(spark, sf0001):
         job.process_topic_batch(part, symbols.orderBy(F.desc("offset")), i)
     want = sorted(tuple(r) for r in feeds.enriched_as_of.select(*en.ENRICHED_COLUMNS).collect())
     assert sorted(tuple(r) for r in job.enriched().collect()) == want
+
+
+def test_stored_batch_is_not_read_again(spark, sf0001, tmp_path):
+    feeds = Feeds(spark, sf0001)
+    feed = feed_of(feeds.quote_lines, "quotes").unionByName(feed_of(feeds.symbol_lines, "symbols"))
+    job = LiveJob(spark, str(tmp_path))
+    job.process_batch(feed, 0)
+    before = sorted(map(tuple, job.monthly().collect()))
+    job.process_batch(feed.withColumn("line", F.raise_error(F.lit("read again")).cast("string")), 0)
+    assert before and sorted(map(tuple, job.monthly().collect())) == before
