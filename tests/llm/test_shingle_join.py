@@ -79,3 +79,37 @@ def test_no_step_gathers_all_documents_of_a_shingle(documents, words, monkeypatc
     rows = [(i, " ".join([*text, *words(i, 3)])) for i in range(2, 40)]
     assert {r.component_id for r in link_near_duplicates(documents(rows)).collect()} == {2}
     assert plans and not any("Window" in p for p in plans)
+
+
+def test_changed_copies_of_a_text_are_not_paired_with_each_other(documents, words, monkeypatch):
+    pairs = []
+
+    def counted(df, purpose):
+        written = stage(df, purpose)
+        if purpose == "candidate-pairs":
+            pairs.append(written.count())
+        return written
+
+    monkeypatch.setattr(shingle_join, "stage", counted)
+    rng = random.Random(3)
+    text = words(1, 150)
+    rows = [(200, " ".join(text))]
+    for i in range(1, 120):
+        copy = list(text)
+        for _ in range(rng.randint(1, 4)):
+            copy[rng.randrange(150)] = f"new{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    assert {r.component_id for r in link_near_duplicates(documents(rows)).collect()} == {1}
+    assert sum(pairs) < 5 * len(rows)
+
+
+def test_shingles_are_counted_without_their_documents(documents, monkeypatch):
+    read = {}
+
+    def noted(df, purpose):
+        read[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, purpose)
+
+    monkeypatch.setattr(shingle_join, "stage", noted)
+    link_near_duplicates(documents([(1, "a b c d e f"), (2, "a b c d e g")])).count()
+    assert "ReadSchema: struct<_shingle:bigint>" in read["repeated-shingles"]

@@ -44,7 +44,9 @@ OTHER_ORDERS = 2
 # Pairs of texts compared at once.
 PAIR_ROWS = 100
 
-# Leaders of each shingle's documents, compared before all pairs across groups are.
+# Leaders of each shingle's documents, compared before all pairs across groups are. The first is the one that
+# meets most others over all its shingles: of a text and its changed copies, the one with the fewest changes,
+# which is similar to nearly all of them. The others are chosen by hash.
 LEADERS = 3
 
 # Up to so many documents of a shingle, each pair is passed on to be counted; beyond, the join counts itself.
@@ -174,17 +176,22 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     ["_shingle", "_id", "_n"],
                 )
 
-    # Counts and leaders are written before they are joined back, so that a shingle of very many
-    # documents can be split.
+    # Most shingles stand in one document only. They are dropped by their counts alone, which take little
+    # room in a shuffle. Counts and leaders are written before they are joined back, so that a shingle of
+    # very many documents can be split.
     listed = stage(distinct.mapInArrow(prefixes, "_shingle bigint, _id bigint, _n int"), "prefix-shingles")
-    leaders = [F.min(F.struct(F.xxhash64("_id", F.lit(i)), "_id", "_n")) for i in range(LEADERS)]
     repeated = stage(
-        listed.groupBy("_shingle")
-        .agg(F.count("*").alias("_docs"), F.array_distinct(F.array(*leaders)).alias("_leaders"))
-        .filter("_docs > 1"),
-        "repeated-shingles",
+        listed.groupBy("_shingle").agg(F.count("*").alias("_docs")).filter("_docs > 1"), "repeated-shingles"
+    )
+    # These grow with the documents, so they are never broadcast: a small corpus takes the plan of a large one.
+    shared = stage(listed.join(repeated.hint("merge"), "_shingle"), "shared-shingles")
+    met = stage(shared.groupBy("_id").agg(F.sum("_docs").alias("_met")), "documents-met")
+    ranks = [F.struct(-F.col("_met"), "_id"), *[F.struct(F.xxhash64("_id", F.lit(i)), "_id") for i in range(1, LEADERS)]]
+    leaders = stage(
+        shared.join(met, "_id").groupBy("_shingle")
+        .agg(F.array_distinct(F.array(*[F.min_by(F.struct("_id", "_n"), rank) for rank in ranks])).alias("_leaders")),
+        "leaders",
     )
-    shared = stage(listed.join(repeated, "_shingle"), "shared-shingles")
 
     def enough(pairs: DataFrame) -> DataFrame:
         """Pairs with enough common prefix shingles; one row for each of these comes in."""
@@ -251,7 +258,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         a, b = short.toDF("_shingle", "a", "n", "_group_a"), short.toDF("_shingle", "b", "m", "_group_b")
         return from_long.union(enough(a.join(b, "_shingle").filter(different).filter(alike))).distinct()
 
-    links = compared(enough(with_leaders(shared).filter("a < b").filter(alike)))
+    links = compared(enough(with_leaders(shared.join(leaders, "_shingle")).filter("a < b").filter(alike)))
     links = links.union(compared(pairs_across(across_groups(shared, links))))
     joined = components(links.union(copies.select("_rep", "_id")))
     return (
