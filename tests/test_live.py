@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
+from tests.helpers import QUOTE_HEADER, SYMBOL_HEADER, line_rows, lines_df
 from tickflow.operators import enrich as en
 from tickflow.operators import monthly as mo
 from tickflow.plans.batch import Feeds
@@ -138,3 +141,34 @@ def test_stored_batch_is_not_read_again(spark, sf0001, tmp_path):
     before = sorted(map(tuple, job.monthly().collect()))
     job.process_batch(feed.withColumn("line", F.raise_error(F.lit("read again")).cast("string")), 0)
     assert before and sorted(map(tuple, job.monthly().collect())) == before
+
+
+def _batches_over_days(spark):
+    """Made-up quotes of one company: each batch is a day later and also holds late quotes of the days before."""
+    symbols = feed_of(lines_df(spark, line_rows(["x,AAA,Alpha,X"], header=SYMBOL_HEADER)), "symbols")
+    for i in range(4):
+        days = [6 + i, 5 + i, 4 + i, 2 + i]
+        lines = [f"2020-03-{d:02d}T00:00:00,1,{10 * d + i},{d - i / 10},1,1,1,AAA" for d in days]
+        quotes = feed_of(lines_df(spark, line_rows(lines, 100 * (i + 1), header=QUOTE_HEADER)), "quotes")
+        yield quotes if i else symbols.unionByName(quotes)
+
+
+@pytest.mark.parametrize("grace_days", [0, 2])
+def test_windows_that_closed_are_not_read_for_a_later_batch(spark, tmp_path, monkeypatch, grace_days):
+    plans = []
+    cut = LiveJob(spark, str(tmp_path / "cut"), grace_days=grace_days)
+    upsert = cut.windows.upsert
+
+    def planned(rows, batch_id):
+        plans.append(rows._jdf.queryExecution().toString())
+        upsert(rows, batch_id)
+
+    monkeypatch.setattr(cut.windows, "upsert", planned)
+    batches = list(_batches_over_days(spark))
+    for i, feed in enumerate(batches):
+        cut.process_batch(feed, i)
+    assert f"GreaterThan(end_date,2020-03-{8 - grace_days:02d})" in plans[-1]
+
+    whole = LiveJob(spark, str(tmp_path / "whole"), grace_days=grace_days)
+    whole.process_batch(reduce(DataFrame.unionByName, batches), 0)
+    assert sorted(cut.windows.current().collect()) == sorted(whole.windows.current().collect()) != []
