@@ -16,6 +16,7 @@ from tickflow.operators import enrich as en
 from tickflow.operators import monthly as mo
 from tickflow.plans.batch import Feeds
 from tickflow.plans.incremental import AnomalyStore
+from tickflow.streaming import live
 from tickflow.streaming.live import LiveJob, feed_of
 
 
@@ -172,3 +173,10 @@ def test_windows_that_closed_are_not_read_for_a_later_batch(spark, tmp_path, mon
     whole = LiveJob(spark, str(tmp_path / "whole"), grace_days=grace_days)
     whole.process_batch(reduce(DataFrame.unionByName, batches), 0)
     assert sorted(cut.windows.current().collect()) == sorted(whole.windows.current().collect()) != []
+
+
+def test_a_long_batch_is_staged_in_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "SHORT_BATCH", 3, raising=False)
+    job = LiveJob(spark, str(tmp_path))
+    job.process_batch(next(_batches_over_days(spark)), 0)
+    assert len(job.enriched().inputFiles()) > 1 and job.enriched().count() == 4
