@@ -9,6 +9,7 @@ from tests.conftest import assert_same_rows
 from tickflow.operators import enrich as en
 from tickflow.plans.batch import Feeds
 from tickflow.sources import topics
+from tickflow.streaming import arrival
 from tickflow.streaming.arrival import ArrivalOrder
 from tickflow.streaming.live import LiveJob, feed_of
 from tickflow.streaming.results import ResultIndex, decoded, published_records, table_publisher
@@ -126,3 +127,14 @@ def test_carried_names_equal_the_join(spark, sf0001):
     for width, one_block in ((300, False), (1, True)):
         got = en.carry_names(feeds.quotes, feeds.symbols, width, one_block)
         assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_records_of_a_long_batch_are_stored_in_several_files(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrival, "FILE_ROWS", 10, raising=False)
+    records = plain_records(Feeds(spark, sf0001).symbol_lines, topics.SYMBOL_TOPIC)
+    order = ArrivalOrder(spark, str(tmp_path / "arrivals"))
+    order.apply(records.coalesce(1), 0)
+    order.finish()
+    rows = order.feed()
+    counts = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
+    assert sum(counts) == records.count() > 10 >= max(counts)
