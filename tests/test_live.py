@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 from functools import reduce
 
 import pytest
@@ -180,3 +181,29 @@ def test_a_long_batch_is_staged_in_several_files(spark, tmp_path, monkeypatch):
     job = LiveJob(spark, str(tmp_path))
     job.process_batch(next(_batches_over_days(spark)), 0)
     assert len(job.enriched().inputFiles()) > 1 and job.enriched().count() == 4
+
+
+def test_months_and_windows_are_merged_together(spark, tmp_path, monkeypatch):
+    both_run = threading.Barrier(2, timeout=60)
+    job = LiveJob(spark, str(tmp_path))
+    for index in (job.months, job.windows):
+        monkeypatch.setattr(index, "upsert", lambda rows, batch_id: both_run.wait())
+    job.process_batch(next(_batches_over_days(spark)), 0)
+    assert not both_run.broken
+
+
+@pytest.mark.parametrize("lost", ["months", "windows"])
+def test_a_stop_between_the_results_loses_neither(spark, tmp_path, monkeypatch, lost):
+    def stops(rows, batch_id):
+        raise ConnectionError("the storage is away")
+
+    feed = next(_batches_over_days(spark))
+    stopped = LiveJob(spark, str(tmp_path / "state"))
+    monkeypatch.setattr(getattr(stopped, lost), "upsert", stops)
+    with pytest.raises(ConnectionError):
+        stopped.process_batch(feed, 0)
+    job, whole = LiveJob(spark, str(tmp_path / "state")), LiveJob(spark, str(tmp_path / "whole"))
+    job.process_batch(feed, 0)
+    whole.process_batch(feed, 0)
+    assert job.monthly().collect() == whole.monthly().collect() != []
+    assert sorted(job.windows.current().collect()) == sorted(whole.windows.current().collect()) != []
