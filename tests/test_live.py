@@ -207,3 +207,13 @@ def test_a_stop_between_the_results_loses_neither(spark, tmp_path, monkeypatch,
     whole.process_batch(feed, 0)
     assert job.monthly().collect() == whole.monthly().collect() != []
     assert sorted(job.windows.current().collect()) == sorted(whole.windows.current().collect()) != []
+
+
+def test_only_versions_near_the_threshold_are_shuffled_for_the_anomalies(spark, tmp_path):
+    job = LiveJob(spark, str(tmp_path))
+    for i, feed in enumerate(_batches_over_days(spark)):
+        job.process_batch(feed, i)
+    plan = job.anomalies()._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan[plan.rindex("Aggregate"):] and "max_by" not in plan
+    want = job._anomalies_of(job.windows.current())
+    assert sorted(job.anomalies().collect()) == sorted(want.collect()) != []
